@@ -51,5 +51,10 @@ def latest_reports(reports: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def newest_events(quakes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Each earthquake once, in its newest version (greatest ``updated``)."""
-    return latest_by(quakes, "id", ["updated"], columns)
+    """Each earthquake once, in its newest version (greatest ``updated``).
+
+    Rows tied on ``updated`` should be copies; if they are not, the one
+    landed last (``landed_at``, then ``batch_id``) is taken, so the result
+    never depends on the order of rows.
+    """
+    return latest_by(quakes, "id", ["updated", "landed_at", "batch_id"], columns)

@@ -9,7 +9,7 @@ LATEST_REPORTS = """latest AS (
 # Each earthquake once, in its newest version.
 NEWEST_EVENTS = """newest AS (
   SELECT * FROM quake_events WHERE id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC, landed_at DESC, batch_id DESC) = 1
 )"""
 
 # Event time of a crime report: day plus HHMM clock time when it is one.
