@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # CSV options that make a write and a later read give back the same rows:
-# microsecond timestamps with their offset, white space kept, quotes doubled.
+# microsecond timestamps with their offset, white space kept, quotes doubled,
+# NULL as an empty field and '' as a quoted empty field.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LOSSLESS_CSV = {
     "header": "true",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
-    "emptyValue": '""',
 }
+CSV_READ = dict(LOSSLESS_CSV)
 
 PARTITION_COL = "event_date"
 
@@ -100,3 +101,19 @@ def overwrite_days(df: DataFrame, target: str, time_col: str, cluster_cols: Sequ
 def export_parquet(df: DataFrame, path: str) -> None:
     """Write rows to a Parquet folder, replacing whatever it held."""
     df.write.mode("overwrite").parquet(path)
+
+
+def land_text_files(lines: DataFrame, root: str) -> None:
+    """Write text lines back as files, one folder per ``batch_id``, lines in ``line_no`` order.
+
+    Each batch's lines are kept in one task so that its file keeps the header
+    first; files are independent, so batches spread over all tasks.
+    """
+    (
+        lines.repartition("batch_id")
+        .sortWithinPartitions("batch_id", "line_no")
+        .select("batch_id", "line")
+        .write.mode("overwrite")
+        .partitionBy("batch_id")
+        .text(root)
+    )
