@@ -26,7 +26,10 @@ LOSSLESS_CSV = {
     "escape": '"',
     "quote": '"',
 }
-CSV_READ = dict(LOSSLESS_CSV)
+# On read, an unquoted empty field is NULL and a quoted empty field is ''.
+# The parser reports an unquoted empty field as the null marker, so the
+# marker must be a text that never occurs in data for '' to stay ''.
+CSV_READ = dict(LOSSLESS_CSV, nullValue="\u0000")
 
 PARTITION_COL = "event_date"
 
@@ -46,6 +49,25 @@ def land_csv(df: DataFrame, root: str, batch, compression: str = "gzip") -> str:
     return folder
 
 
+def land_batches(table: DataFrame, root: str, columns: Sequence[str], compression: str = "gzip") -> str:
+    """Land every batch of a feed table at once: one ``batch_id=<id>`` folder of
+    header CSV per batch, written in parallel, each batch by one task.
+
+    Returns ``root``; reading it back yields ``batch_id`` from the folder names.
+    """
+    writer = (
+        table.select(*columns, "batch_id")
+        .repartition("batch_id")
+        .write.mode("overwrite")
+        .partitionBy("batch_id")
+        .options(**LOSSLESS_CSV)
+    )
+    if compression and compression != "none":
+        writer = writer.option("compression", compression)
+    writer.csv(root)
+    return root
+
+
 def cluster_rows(df: DataFrame, cluster_cols: Sequence[str], partition_col: str | None = None) -> DataFrame:
     """Lay rows out so that equal places (within a day) sit together, sorted.
 
