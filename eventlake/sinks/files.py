@@ -53,12 +53,14 @@ def land_batches(table: DataFrame, root: str, columns: Sequence[str], compressio
     """Land every batch of a feed table at once: one ``batch_id=<id>`` folder of
     header CSV per batch, written in parallel, each batch by one task.
 
-    Returns ``root``; reading it back yields ``batch_id`` from the folder names.
+    Landing a batch again replaces only that batch's folder.  Returns
+    ``root``; reading it back yields ``batch_id`` from the folder names.
     """
     writer = (
         table.select(*columns, "batch_id")
         .repartition("batch_id")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .options(**LOSSLESS_CSV)
     )
