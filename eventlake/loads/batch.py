@@ -36,7 +36,8 @@ def holds_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_stored(spark: SparkSession, path: str, feed: FeedLoad) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, feed: FeedLoad | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -174,16 +175,25 @@ def candidates(rows: DataFrame, feed: FeedLoad) -> DataFrame:
     return latest_by(rows, feed.key, [feed.version], feed.stored)
 
 
-def stored_matches(spark: SparkSession, wh: Warehouse, feed: FeedLoad, keys: DataFrame, key_rows: int) -> DataFrame | None:
-    """Stored rows whose key is among ``keys``.
+def insert_new_keys(spark: SparkSession, batch: DataFrame, wh: Warehouse, feed: FeedLoad) -> None:
+    """Append the rows of ``batch`` (one per key) whose key is not stored yet.
 
-    The file's keys are broadcast (when few enough) and the stored table is
-    scanned for the key column only: no shuffle of the store.
+    Each event table is anti-joined on its own, so a run that stopped after
+    the first append is completed, not doubled, by running it again.
     """
-    stored = read_stored(spark, wh.flat, feed)
-    if stored is None:
-        return None
-    return stored.join(broadcast_if_small(keys, key_rows, KEY_BROADCAST_LIMIT), feed.key, "left_semi")
+    keys = batch.select(feed.key)
+    n = batch.count()
+    for target, write in ((wh.events, "partitioned"), (wh.flat, "flat")):
+        stored = read_stored(spark, target, feed)
+        new = batch
+        if stored is not None:
+            known = stored.select(feed.key).join(broadcast_if_small(keys, n, KEY_BROADCAST_LIMIT), feed.key, "left_semi")
+            new = batch.join(known, feed.key, "left_anti")
+        new = new.select(*feed.stored)
+        if write == "partitioned":
+            append_partitioned(new, target, feed.event_time, [feed.place])
+        else:
+            append_table(new, target)
 
 
 def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
@@ -198,55 +208,62 @@ def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: F
     candidates(rows, feed).write.parquet(staging)
     batch = spark.read.parquet(staging)
     days = touched_days(batch, feed)
-    keys = batch.select(feed.key)
-    known = stored_matches(spark, wh, feed, keys, batch.count())
-    new = batch if known is None else batch.join(known.select(feed.key), feed.key, "left_anti")
-    store_events(new, wh, feed)
+    insert_new_keys(spark, batch, wh, feed)
     refresh_summary(spark, wh, feed, days)
 
 
 # --- upsert: every key holds its newest version -------------------------------------------------
 
-def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
-    """Merge one landed file into the keyed event table.
+def merge_newest(
+    spark: SparkSession, batch: DataFrame, wh: Warehouse, feed: FeedLoad, newer_wins: bool = True, refresh: bool = True
+) -> None:
+    """Merge rows (one per key) into the keyed, day-partitioned event table.
 
-    A stored row is replaced when the file holds its key with a newer version
-    (or, for a feed without versions, whenever the later file holds it); new
-    keys are inserted.  Only the day partitions holding replaced or new rows
-    are rewritten, and the summary days of both the old and the new versions
-    are refreshed.  Merging the same file again changes nothing.
+    With ``newer_wins`` a stored row is replaced only by a greater version;
+    otherwise the incoming row always replaces it.  New keys are inserted.
+    Only the day partitions holding replaced or new rows are rewritten, and
+    the summary days of both the old and the new versions are refreshed.
+    Merging the same rows again changes nothing.
     """
-    rows = split_rejects(feed.read(spark, file_path), wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
-    candidates(rows, feed).write.parquet(f"{staging}/batch")
-    batch = spark.read.parquet(f"{staging}/batch")
     stored = read_stored(spark, wh.events, feed)
     if stored is None:
-        store_events(batch, wh, feed)
-        refresh_summary(spark, wh, feed, touched_days(batch, feed))
+        append_partitioned(batch.select(*feed.stored), wh.events, feed.event_time, [feed.place])
+        if refresh:
+            refresh_summary(spark, wh, feed, touched_days(batch, feed))
         return
     keys = batch.select(feed.key)
     old = stored.join(broadcast_if_small(keys, batch.count(), KEY_BROADCAST_LIMIT), feed.key, "left_semi")
-    if feed.version is None:
-        winners = batch
-    else:
+    if newer_wins and feed.version is not None:
         prev = old.select(feed.key, F.col(feed.version).alias("_prev"))
         winners = batch.join(prev, feed.key, "left").where(
             F.col("_prev").isNull() | (F.col(feed.version) > F.col("_prev"))
         ).drop("_prev")
-    winners.write.parquet(f"{staging}/winners")
+    else:
+        winners = batch
+    winners.select(*feed.stored).write.parquet(f"{staging}/winners")
     winners = spark.read.parquet(f"{staging}/winners")
     replaced = old.join(winners.select(feed.key), feed.key, "left_semi")
-    days = sorted(
-        set(touched_days(winners, feed)) | set(touched_days(replaced, feed)), key=lambda d: (d is None, d)
-    )
+    days = sorted(set(touched_days(winners, feed)) | set(touched_days(replaced, feed)), key=lambda d: (d is None, d))
     if not days:
         return
     kept = stored.where(_day_filter(days)).join(winners.select(feed.key), feed.key, "left_anti")
-    rewritten = kept.select(*feed.stored).unionByName(winners.select(*feed.stored))
-    rewritten.write.parquet(f"{staging}/days")
+    kept.select(*feed.stored).unionByName(winners).write.parquet(f"{staging}/days")
     overwrite_days(spark.read.parquet(f"{staging}/days"), wh.events, feed.event_time, [feed.place])
-    refresh_summary(spark, wh, feed, days)
+    if refresh:
+        refresh_summary(spark, wh, feed, days)
+
+
+def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
+    """Merge one landed file into the keyed event table (see :func:`merge_newest`).
+
+    For a feed with versions the newest version wins; for a feed without,
+    the later file wins, so files must be merged in landing order.
+    """
+    rows = split_rejects(feed.read(spark, file_path), wh, feed)
+    staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
+    candidates(rows, feed).write.parquet(staging)
+    merge_newest(spark, spark.read.parquet(staging), wh, feed)
 
 
 def read_events(spark: SparkSession, wh: Warehouse, feed: FeedLoad) -> DataFrame:

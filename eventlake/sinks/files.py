@@ -49,7 +49,13 @@ def land_csv(df: DataFrame, root: str, batch, compression: str = "gzip") -> str:
     return folder
 
 
-def land_batches(table: DataFrame, root: str, columns: Sequence[str], compression: str = "gzip") -> str:
+def land_batches(
+    table: DataFrame,
+    root: str,
+    columns: Sequence[str],
+    compression: str = "gzip",
+    timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+) -> str:
     """Land every batch of a feed table at once: one ``batch_id=<id>`` folder of
     header CSV per batch, written in parallel, each batch by one task.
 
@@ -63,6 +69,7 @@ def land_batches(table: DataFrame, root: str, columns: Sequence[str], compressio
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .options(**LOSSLESS_CSV)
+        .option("timestampFormat", timestamp_format)
     )
     if compression and compression != "none":
         writer = writer.option("compression", compression)

@@ -42,13 +42,17 @@ def field_count(line: Column) -> Column:
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
-def split_fields(line: Column, n: int) -> Column:
+def split_fields(line: Column, n: int, quoted_empty_is_text: bool = False) -> Column:
     """The first ``n`` CSV fields of a line as a struct ``_c0 .. _c{n-1}``.
 
     Missing fields and empty fields are NULL; fields beyond ``n`` are dropped.
+    With ``quoted_empty_is_text`` a quoted empty field ("") is '' rather than
+    NULL, as files landed by this library write ''.
     """
     schema = ", ".join(f"_c{i} STRING" for i in range(n))
     options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "mode": "PERMISSIVE"}
+    if quoted_empty_is_text:
+        options["nullValue"] = "\u0000"
     return F.from_csv(line, schema, options)
 
 
