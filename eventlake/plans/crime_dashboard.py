@@ -342,3 +342,14 @@ c AS (SELECT {SEX_GROUP} AS vict_sex, count(*) AS reports FROM k GROUP BY 1)
 SELECT vict_sex, reports, reports / sum(reports) OVER () AS share FROM c"""
 
 CELLS_IN_TIME_AND_AREAS_SQL = f"{_CONTROLLED} AND area IN ('01', '07'))\n" + _heat_sql("k", "")
+
+
+# --- event time -------------------------------------------------------------------------------
+
+def crime_occurred_at(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed crime row with its event time (day plus HHMM clock time)."""
+    df = crime_reports(spark, root).select("dr_no", "batch_id", "date_occ", "time_occ")
+    return _with_occurred_at(df)
+
+
+EVENT_TIME_PER_ROW_SQL = f"SELECT dr_no, batch_id, date_occ, time_occ, {OCCURRED_AT} AS occurred_at FROM crime_reports"

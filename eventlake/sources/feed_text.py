@@ -65,14 +65,16 @@ def _crime_name(field: Column) -> Column:
 
 
 def header_matches(line: Column, names: Sequence[str], normalise) -> Column:
-    """True when a header line (BOM removed) holds exactly ``names`` after ``normalise``."""
+    """True when a header line (BOM removed) holds exactly ``names`` after ``normalise``.
+
+    Header fields are names, so the line is split on commas and a field's
+    surrounding quotes are dropped; the fields are compared as one array.
+    """
     text = F.regexp_replace(clean_line(line), f"^{BOM}", "")
-    fields = split_fields(text, len(names))
-    same = [F.coalesce(normalise(fields[f"_c{i}"]) == F.lit(name.lower()), F.lit(False)) for i, name in enumerate(names)]
-    ok = field_count(text) == len(names)
-    for s in same:
-        ok = ok & s
-    return ok
+    parts = F.split(text, ",", -1)
+    normed = F.transform(parts, lambda f: normalise(F.regexp_replace(f, r'^\s*"(.*)"\s*$', "$1")))
+    expected = F.array(*[F.lit(name.lower()) for name in names])
+    return (F.size(parts) == len(names)) & (normed == expected)
 
 
 def quake_header_ok(line: Column) -> Column:
@@ -195,12 +197,16 @@ def malformed_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
     checked = header_check(lines, batches)
     parts = []
     for feed, (fields, time_parser) in FEEDS.items():
-        rows = data_lines(lines, checked, feed)
-        n = field_count(F.col("line"))
+        rows = data_lines(lines, checked, feed).select(
+            "batch_id", "line_no", "line",
+            field_count(F.col("line")).alias("_n"),
+            split_fields(F.col("line"), len(fields)).alias("_f"),
+        )
+        n = F.col("_n")
         reason = (
             F.when(n < len(fields), F.lit("too_few_fields"))
             .when(n > len(fields), F.lit("too_many_fields"))
-            .when(bad_value(split_fields(F.col("line"), len(fields)), fields, time_parser), F.lit("bad_value"))
+            .when(bad_value(F.col("_f"), fields, time_parser), F.lit("bad_value"))
         )
         parts.append(rows.select("batch_id", "line_no", reason.alias("reason"), "line"))
     out = parts[0]

@@ -28,6 +28,7 @@ CASES = [
     (cd.dashboard_filtered_by_area, cd.REPORTS_PER_AREA_IN_TIME_SQL),
     (cd.dashboard_filtered_victims, cd.VICTIM_SEX_SHARE_IN_TIME_AND_AREAS_SQL),
     (cd.dashboard_filtered_heat, cd.CELLS_IN_TIME_AND_AREAS_SQL),
+    (cd.crime_occurred_at, cd.EVENT_TIME_PER_ROW_SQL),
 ]
 
 
@@ -36,3 +37,17 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, size):
     root = os.path.join(data_root, size)
     assert_same_rows(job(spark, root), duck_result(root, sql))
+
+
+def test_occurred_at_edge_cases(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventlake.functions.time import occurred_at
+
+    day = dt.datetime(2024, 1, 2)
+    rows = [(day, 5), (day, 2359), (day, 1275), (day, 2400), (day, None), (None, 100)]
+    df = spark.createDataFrame(rows, "date_occ timestamp, time_occ int")
+    got = [r[0] for r in df.select(occurred_at(F.col("date_occ"), F.col("time_occ"))).collect()]
+    assert got == [day.replace(minute=5), day.replace(hour=23, minute=59), day, day, day, None]
