@@ -124,3 +124,13 @@ def recent_trend(df: DataFrame, time_col: str, as_of=None, count_name: str = "re
 def recent_by_place(df: DataFrame, time_col: str, place_col: str, as_of=None, count_name: str = "reports") -> DataFrame:
     """Count per place over the 24 hours before ``as_of`` (default: the latest time)."""
     return count_by(last_24_hours(df, time_col, as_of), [place_col], count_name)
+
+
+def count_by_area(df: DataFrame, area_cols: Sequence[str], count_name: str = "reports") -> DataFrame:
+    """Row count per area (one or more area columns, e.g. code and name)."""
+    return count_by(df, list(area_cols), count_name)
+
+
+def recent_by_city(df: DataFrame, time_col: str, place_col: str = "city", as_of=None, count_name: str = "events") -> DataFrame:
+    """Count per city over the 24 hours before ``as_of`` (default: the latest time)."""
+    return recent_by_place(df, time_col, place_col, as_of, count_name)
