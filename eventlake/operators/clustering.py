@@ -1,7 +1,7 @@
 """K-means over positions, run as repeated DataFrame aggregations.
 
-The points are checkpointed once (cutting their lineage) and kept in
-memory.  Each round is one pass over them that assigns every point to its
+The points are spread over all cores, checkpointed once (cutting their
+lineage) and kept in memory.  Each round is one pass over them that assigns every point to its
 nearest centre (ties to the lower centre number), sums positions per centre,
 and counts how many points changed centre since the previous round.  Only
 the k centres, never the points, come back to the driver.
@@ -15,12 +15,29 @@ from pyspark.sql import functions as F
 
 def nearest_center(x: Column, y: Column, centers: list[tuple[float, float]]) -> Column:
     """Number of the nearest centre by Euclidean distance; ties go to the lower number."""
-    options = [
-        F.struct(((x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2).alias("d"), F.lit(i).alias("i"))
-        for i, (cx, cy) in enumerate(centers)
-    ]
-    best = F.least(*options) if len(options) > 1 else options[0]
-    return best["i"]
+    dist = [(x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2 for cx, cy in centers]
+    if len(dist) == 1:
+        return F.lit(0)
+    best = F.least(*dist)
+    pick = F.when(dist[0] == best, F.lit(0))
+    for i, d in enumerate(dist[1:], start=1):
+        pick = pick.when(d == best, F.lit(i))
+    return pick
+
+
+def _round_stats(pts: DataFrame, centers, previous) -> dict:
+    """One pass: per centre the count and coordinate sums, and how many of its
+    points had another centre under the previous centres.
+
+    The grouping key has at most k values, so the partial aggregate sends at
+    most k rows per task through the shuffle.
+    """
+    now = nearest_center(F.col("x"), F.col("y"), centers)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy")]
+    if previous is not None:
+        before = nearest_center(F.col("x"), F.col("y"), previous)
+        aggs.append(F.count(F.when(before != now, 1)).alias("changed"))
+    return {r["c"]: r for r in pts.groupBy(now.alias("c")).agg(*aggs).collect()}
 
 
 def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int = 100) -> tuple[list[tuple[float, float]], list[int]]:
@@ -31,28 +48,22 @@ def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int =
     A centre with no points stays where it is.
     """
     pts = points.select(F.col(x_col).cast("double").alias("x"), F.col(y_col).cast("double").alias("y"))
-    pts = pts.checkpoint().persist()
+    # Spread the points over all cores once; every round then reads them from memory.
+    pts = pts.repartition(points.sparkSession.sparkContext.defaultParallelism).checkpoint().persist()
     try:
         start = pts.distinct().orderBy("x", "y").limit(k).collect()
         centers = [(r["x"], r["y"]) for r in start]
         previous: list[tuple[float, float]] | None = None
         counts = [0] * len(centers)
         for _ in range(max_rounds):
-            now = nearest_center(F.col("x"), F.col("y"), centers)
-            aggs = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy")]
-            if previous is not None:
-                before = nearest_center(F.col("x"), F.col("y"), previous)
-                aggs.append(F.count(F.when(before != now, 1)).alias("changed"))
-            stats = pts.groupBy(now.alias("c")).agg(*aggs).collect()
-            counts = [0] * len(centers)
-            changed = 0
-            moved = list(centers)
-            for r in stats:
-                counts[r["c"]] = r["n"]
-                moved[r["c"]] = (r["sx"] / r["n"], r["sy"] / r["n"])
-                changed += r["changed"] if previous is not None else 1
-            if previous is not None and changed == 0:
+            stats = _round_stats(pts, centers, previous)
+            counts = [stats[j]["n"] if j in stats else 0 for j in range(len(centers))]
+            if previous is not None and sum(r["changed"] for r in stats.values()) == 0:
                 break
+            moved = [
+                (stats[j]["sx"] / stats[j]["n"], stats[j]["sy"] / stats[j]["n"]) if j in stats else centers[j]
+                for j in range(len(centers))
+            ]
             previous, centers = centers, moved
         return centers, counts
     finally:
