@@ -61,8 +61,11 @@ def _by_day(summary: DataFrame, feed: FeedLoad) -> DataFrame:
     return summary.repartition(PARTITION_COL).sortWithinPartitions(PARTITION_COL, feed.place)
 
 
-def write_summary(summary: DataFrame, target: str, feed: FeedLoad) -> None:
-    """Replace the whole summary table, partitioned by day and sorted by place."""
+def write_summary(summary: DataFrame, target: str, feed: FeedLoad, by_day: bool = True) -> None:
+    """Replace the whole summary table, sorted by place; partitioned by day if ``by_day``."""
+    if not by_day:
+        summary.drop(PARTITION_COL).orderBy(feed.place, "_day").write.mode("overwrite").parquet(target)
+        return
     (
         _by_day(summary, feed)
         .write.mode("overwrite")
@@ -99,17 +102,19 @@ def refresh_summary(spark: SparkSession, wh: Warehouse, feed: FeedLoad, days: Se
     """
     events = spark.read.parquet(wh.events)
     if days is None:
-        write_summary(summary_rows(events, feed), wh.summary, feed)
+        write_summary(summary_rows(events, feed), wh.summary, feed, wh.summary_by_day)
         return
     if not days:
         return
+    if not wh.summary_by_day:
+        raise ValueError("refreshing single days needs a summary partitioned by day")
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
     summary_rows(events.where(_day_filter(days)), feed).write.parquet(staging)
     fresh = spark.read.parquet(staging)
     emptied = set(days) - {r[0] for r in fresh.select(PARTITION_COL).distinct().collect()}
     stored = read_stored(spark, wh.summary, feed)
     if emptied and stored is not None and stored.where(_day_filter(sorted(emptied, key=lambda d: (d is None, d)))).limit(1).count():
-        write_summary(summary_rows(events, feed), wh.summary, feed)
+        write_summary(summary_rows(events, feed), wh.summary, feed, wh.summary_by_day)
         return
     (
         _by_day(fresh, feed)

@@ -94,9 +94,15 @@ CRIME_LOAD = FeedLoad(
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables of one feed under a root folder."""
+    """The stored tables of one feed under a root folder.
+
+    ``summary_by_day`` partitions the summary by day, which loads that
+    refresh single days need; loads that always rebuild the whole summary
+    store it as one table sorted by place.
+    """
 
     root: str
+    summary_by_day: bool = True
 
     @property
     def events(self) -> str:

@@ -45,9 +45,9 @@ def _land(spark, root, feed: FeedLoad, job: str):
     return run, landing, landing_order(table)
 
 
-def _each_file(spark, root, feed: FeedLoad, job: str, load) -> Warehouse:
+def _each_file(spark, root, feed: FeedLoad, job: str, load, summary_by_day: bool = True) -> Warehouse:
     run, landing, order = _land(spark, root, feed, job)
-    wh = Warehouse(f"{run}/warehouse")
+    wh = Warehouse(f"{run}/warehouse", summary_by_day)
     for batch in order:
         load(spark, f"{landing}/batch_id={batch}", wh, feed)
     return wh
@@ -57,13 +57,14 @@ def _each_file(spark, root, feed: FeedLoad, job: str, load) -> Warehouse:
 
 def quake_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the recurring load once per landed quake file; return the final summary."""
-    return read_summary(spark, _each_file(spark, root, QUAKE_LOAD, "quake_hourly_load", hourly_load), QUAKE_LOAD)
+    wh = _each_file(spark, root, QUAKE_LOAD, "quake_hourly_load", hourly_load, summary_by_day=False)
+    return read_summary(spark, wh, QUAKE_LOAD)
 
 
 def quake_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed quake files at once into empty tables; return the summary."""
     run, landing, _ = _land(spark, root, QUAKE_LOAD, "quake_backfill")
-    wh = Warehouse(f"{run}/warehouse")
+    wh = Warehouse(f"{run}/warehouse", summary_by_day=False)
     backfill(spark, landing, wh, QUAKE_LOAD)
     return read_summary(spark, wh, QUAKE_LOAD)
 
@@ -115,13 +116,14 @@ SELECT {', '.join(QUAKE_COLUMNS)}, {CITY} AS city FROM r"""
 
 def crime_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the recurring load once per landed crime file; return the final summary."""
-    return read_summary(spark, _each_file(spark, root, CRIME_LOAD, "crime_hourly_load", hourly_load), CRIME_LOAD)
+    wh = _each_file(spark, root, CRIME_LOAD, "crime_hourly_load", hourly_load, summary_by_day=False)
+    return read_summary(spark, wh, CRIME_LOAD)
 
 
 def crime_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Load all landed crime files at once into empty tables; return the summary."""
     run, landing, _ = _land(spark, root, CRIME_LOAD, "crime_backfill")
-    wh = Warehouse(f"{run}/warehouse")
+    wh = Warehouse(f"{run}/warehouse", summary_by_day=False)
     backfill(spark, landing, wh, CRIME_LOAD)
     return read_summary(spark, wh, CRIME_LOAD)
 
