@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.text import city_from_place
+from eventlake.functions.time import occurred_at
 from eventlake.loads.batch import (
     backfill,
     hourly_load,
@@ -81,15 +82,20 @@ def quake_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     return read_events(spark, wh, QUAKE_LOAD)
 
 
-def quake_summary_partial_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Store every quake row, build the summary as it was before the last-landed
-    file, then refresh only the days that file touches; return the summary."""
-    feed = QUAKE_LOAD
-    run = new_run_folder(spark, "quake_summary_partial_refresh")
+def _stored_rows(table: DataFrame, feed: FeedLoad) -> DataFrame:
+    if feed.name == "quake":
+        return table.select(*QUAKE_COLUMNS, "batch_id").withColumn("city", city_from_place(F.col("place")))
+    return table.select(*CRIME_COLUMNS, "batch_id").withColumn("occurred_at", occurred_at(F.col("date_occ"), F.col("time_occ")))
+
+
+def partial_refresh(spark: SparkSession, root: str, feed: FeedLoad, job: str) -> DataFrame:
+    """Store every row, build the summary as it was before the last-landed file,
+    then refresh only the days that file touches; return the whole summary."""
+    run = new_run_folder(spark, job)
     wh = Warehouse(f"{run}/warehouse")
-    table = quake_events(spark, root)
+    table = _table(spark, root, feed)
     last = landing_order(table)[-1]
-    rows = table.select(*QUAKE_COLUMNS, "batch_id").withColumn("city", city_from_place(F.col("place")))
+    rows = _stored_rows(table, feed)
     append_partitioned(rows.select(*feed.stored), wh.events, feed.event_time, [feed.place])
     write_summary(summary_rows(rows.where(F.col("batch_id") != last), feed), wh.summary, feed)
     days = [r[0] for r in rows.where(F.col("batch_id") == last).select(F.to_date(feed.event_time)).distinct().collect()]
@@ -97,6 +103,11 @@ def quake_summary_partial_refresh(spark: SparkSession, root: str) -> DataFrame:
     return read_summary(spark, wh, feed)
 
 
+def quake_summary_partial_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the quake summary for the days the last-landed file touches."""
+    return partial_refresh(spark, root, QUAKE_LOAD, "quake_summary_partial_refresh")
+
+
 # Summary over every stored row: backfill, the recurring load and a partial refresh agree with it.
 QUAKE_SUMMARY_OF_ALL_ROWS_SQL = DAILY_CITY_SUMMARY_SQL
 
@@ -114,6 +125,11 @@ SELECT {', '.join(QUAKE_COLUMNS)}, {CITY} AS city FROM r"""
 
 # --- crime ------------------------------------------------------------------------------
 
+def crime_summary_partial_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the per-day, per-area crime summary for the days the last-landed file touches."""
+    return partial_refresh(spark, root, CRIME_LOAD, "crime_summary_partial_refresh")
+
+
 def crime_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the recurring load once per landed crime file; return the final summary."""
     wh = _each_file(spark, root, CRIME_LOAD, "crime_hourly_load", hourly_load, summary_by_day=False)

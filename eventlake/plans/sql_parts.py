@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference queries of the jobs."""
+"""SQL fragments (DuckDB dialect) shared by the statements that state the jobs' results."""
 
 # Each crime report once, in the row of its latest landed file.
 LATEST_REPORTS = """latest AS (

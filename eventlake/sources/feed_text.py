@@ -24,6 +24,9 @@ BOM = "\ufeff"
 QUAKE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 CRIME_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
+# Landed files whose ids are broadcast when picking their lines.
+FILE_BROADCAST_LIMIT = 1_000_000
+
 QUAKE_NAMES = [n for n, _ in QUAKE_FIELDS]
 CRIME_NAMES = [n for n, _ in CRIME_FIELDS]
 
@@ -165,6 +168,9 @@ FEEDS = {
 def data_lines(lines: DataFrame, checked: DataFrame, feed: str) -> DataFrame:
     """Non-empty lines after the header of the ``feed`` files whose header passed."""
     good = checked.where((F.col("feed") == feed) & F.col("header_ok")).select("batch_id")
+    # One id per landed file: broadcast the passing ids when there are not too many.
+    if good.count() <= FILE_BROADCAST_LIMIT:
+        good = F.broadcast(good)
     return (
         lines.join(good, "batch_id", "left_semi")
         .where(F.col("line_no") > 1)

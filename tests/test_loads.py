@@ -16,6 +16,7 @@ CASES = [
     (ld.quake_incremental_load, ld.FIRST_FILE_NEWEST_VERSION_SQL),
     (ld.quake_upsert_latest, ld.NEWEST_VERSION_PER_EVENT_SQL),
     (ld.crime_backfill, ld.CRIME_SUMMARY_OF_ALL_ROWS_SQL),
+    (ld.crime_summary_partial_refresh, ld.CRIME_SUMMARY_OF_ALL_ROWS_SQL),
     (ld.crime_hourly_load, ld.CRIME_SUMMARY_OF_ALL_ROWS_SQL),
     (ld.crime_incremental_load, ld.FIRST_FILE_REPORTS_SQL),
     (ld.crime_upsert_latest, ld.LATEST_FILE_REPORTS_SQL),
