@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from eventlake.loads.feeds import FeedLoad, Warehouse
-from eventlake.operators.geocode import broadcast_if_small
+from eventlake.operators.sizing import broadcast_if_small
 from eventlake.sinks.files import (
     PARTITION_COL,
     append_partitioned,

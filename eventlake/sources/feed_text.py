@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.time import occurred_at
+from eventlake.operators.sizing import broadcast_if_small
 from eventlake.schemas import CRIME_FIELDS, QUAKE_FIELDS
 
 BOM = "\ufeff"
@@ -169,8 +170,7 @@ def data_lines(lines: DataFrame, checked: DataFrame, feed: str) -> DataFrame:
     """Non-empty lines after the header of the ``feed`` files whose header passed."""
     good = checked.where((F.col("feed") == feed) & F.col("header_ok")).select("batch_id")
     # One id per landed file: broadcast the passing ids when there are not too many.
-    if good.count() <= FILE_BROADCAST_LIMIT:
-        good = F.broadcast(good)
+    good = broadcast_if_small(good, good.count(), FILE_BROADCAST_LIMIT)
     return (
         lines.join(good, "batch_id", "left_semi")
         .where(F.col("line_no") > 1)

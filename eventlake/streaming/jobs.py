@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from eventlake.loads.batch import insert_new_keys, merge_newest, read_stored, refresh_summary, touched_days
 from eventlake.loads.feeds import FeedLoad, Warehouse
+from eventlake.operators.sizing import broadcast_if_small
 from eventlake.operators.versions import earliest_by, latest_by
+from eventlake.sources.feed_text import FILE_BROADCAST_LIMIT
 from eventlake.streaming.source import checked_files, landed_lines, parse_rows
 
 
@@ -119,7 +121,8 @@ def watermarked_batch(lines: DataFrame, epoch: int, root: str, landing_log: Data
         prior = F.greatest(prior, F.lit(before))
     limit = prior - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     files = files.select("batch_id", limit.alias("_watermark"))
-    kept = rows.join(F.broadcast(files), "batch_id").where(
+    files = broadcast_if_small(files, files.count(), FILE_BROADCAST_LIMIT)
+    kept = rows.join(files, "batch_id").where(
         F.col("_watermark").isNull() | (F.col("time") >= F.col("_watermark"))
     )
     counts = kept.groupBy(F.date_trunc("hour", F.col("time")).alias("hour_start")).agg(F.count(F.lit(1)).alias("records"))
