@@ -49,3 +49,22 @@ def test_backfill_refuses_full_targets_and_reruns_change_nothing(spark, sf0001,
     assert sorted(map(tuple, read_summary(spark, keyed, QUAKE_LOAD).collect()), key=repr) == first_summary
     rejects = spark.read.parquet(keyed.rejects)
     assert rejects.where("id IS NOT NULL").count() == 0
+
+
+def test_landing_a_batch_again_replaces_only_its_folder(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from eventlake.schemas import CRIME_COLUMNS
+    from eventlake.sinks.files import CSV_READ
+
+    table = spark.read.parquet(f"{sf0001}/crime_reports.parquet")
+    root = f"{scratch}/landing"
+    land_batches(table, root, CRIME_COLUMNS + ["landed_at"])
+    order = ld.landing_order(table)
+    first, other = order[0], order[1]
+    changed = table.where(F.col("batch_id") == first).limit(3).withColumn("area", F.lit("99"))
+    land_batches(changed, root, CRIME_COLUMNS + ["landed_at"])
+    back = spark.read.schema(ld.LANDED_CRIME_SCHEMA).options(**CSV_READ).csv(root)
+    assert back.where(F.col("batch_id") == first).count() == 3
+    assert back.where(F.col("batch_id") == first).select("area").distinct().collect()[0][0] == "99"
+    assert back.where(F.col("batch_id") == other).count() == table.where(F.col("batch_id") == other).count()
