@@ -169,3 +169,11 @@ def test_arrest_model_beats_chance(spark, root):
 
     auc = BinaryClassificationEvaluator(rawPredictionCol="arrest_probability", labelCol="label").evaluate(scored)
     assert scored.count() > 0 and auc > 0.5
+
+
+def test_distinct_sketch_is_exact_for_small_counts(spark):
+    rows = [(f"g{n}", f"{i} Main St") for n in (1, 5, 50, 99) for i in range(n) for _ in range(3)]
+    df = spark.createDataFrame(rows, "area string, location string")
+    sketch = F.hll_sketch_agg(F.col("location"), 14)
+    got = {r["area"]: r["n"] for r in df.groupBy("area").agg(F.hll_sketch_estimate(sketch).alias("n")).collect()}
+    assert got == {"g1": 1, "g5": 5, "g50": 50, "g99": 99}
