@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from eventlake.loads.feeds import FeedLoad, Warehouse
 from eventlake.operators.sizing import broadcast_if_small
+from eventlake.operators.versions import latest_by
 from eventlake.sinks.files import (
     PARTITION_COL,
     append_partitioned,
@@ -36,7 +37,7 @@ def holds_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_stored(spark: SparkSession, path: str, feed: FeedLoad | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
     try:
         return spark.read.parquet(path)
@@ -112,7 +113,7 @@ def refresh_summary(spark: SparkSession, wh: Warehouse, feed: FeedLoad, days: Se
     summary_rows(events.where(_day_filter(days)), feed).write.parquet(staging)
     fresh = spark.read.parquet(staging)
     emptied = set(days) - {r[0] for r in fresh.select(PARTITION_COL).distinct().collect()}
-    stored = read_stored(spark, wh.summary, feed)
+    stored = read_stored(spark, wh.summary)
     if emptied and stored is not None and stored.where(_day_filter(sorted(emptied, key=lambda d: (d is None, d)))).limit(1).count():
         write_summary(summary_rows(events, feed), wh.summary, feed, wh.summary_by_day)
         return
@@ -175,8 +176,6 @@ def candidates(rows: DataFrame, feed: FeedLoad) -> DataFrame:
     """One row per key of a file: its newest version, or its one content."""
     if feed.version is None:
         return rows.dropDuplicates([feed.key])
-    from eventlake.operators.versions import latest_by
-
     return latest_by(rows, feed.key, [feed.version], feed.stored)
 
 
@@ -189,7 +188,7 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, wh: Warehouse, feed:
     keys = batch.select(feed.key)
     n = batch.count()
     for target, write in ((wh.events, "partitioned"), (wh.flat, "flat")):
-        stored = read_stored(spark, target, feed)
+        stored = read_stored(spark, target)
         new = batch
         if stored is not None:
             known = stored.select(feed.key).join(broadcast_if_small(keys, n, KEY_BROADCAST_LIMIT), feed.key, "left_semi")
@@ -231,7 +230,7 @@ def merge_newest(
     Merging the same rows again changes nothing.
     """
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
-    stored = read_stored(spark, wh.events, feed)
+    stored = read_stored(spark, wh.events)
     if stored is None:
         append_partitioned(batch.select(*feed.stored), wh.events, feed.event_time, [feed.place])
         if refresh:

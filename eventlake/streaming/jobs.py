@@ -110,7 +110,7 @@ def watermarked_batch(lines: DataFrame, epoch: int, root: str, landing_log: Data
     """
     spark = lines.sparkSession
     rows = _stage(_with_landing(parse_rows(lines, "quake").select("batch_id", "time"), landing_log), root, epoch)
-    marks = read_stored(spark, f"{root}/marks", None)
+    marks = read_stored(spark, f"{root}/marks")
     before = None
     if marks is not None:
         before = marks.where(F.col("epoch") < epoch).agg(F.max("max_time")).first()[0]
@@ -161,7 +161,7 @@ def alert_batch(lines: DataFrame, epoch: int, root: str, landing_log: DataFrame,
     )
     first = earliest_by(strong, "id", ["landed_at", "batch_id", "updated"], ["updated", "time", "mag", "place", "batch_id"])
     alerts = first.select("id", F.col("updated").alias("alert_updated"), "time", "mag", "place", "batch_id")
-    earlier = read_stored(spark, f"{root}/alerts", None)
+    earlier = read_stored(spark, f"{root}/alerts")
     if earlier is not None:
         alerts = alerts.join(earlier.where(F.col("epoch") < epoch).select("id"), "id", "left_anti")
     (
