@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    """Both directions of a set of edges that are all oriented the same way.
+
+    The edge sets passed between rounds are distinct and oriented one way
+    (larger to smaller node, or the reverse for the input), so the union has
+    no repeats and needs no ``distinct``.
+    """
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -26,9 +32,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).where(F.col("src") != F.col("dst")).distinct()
+    # Large-star edges already point from a node to a smaller one, without repeats.
+    down = edges
     low = down.groupBy("src").agg(F.min("dst").alias("m"))
     neighbours = down.join(low, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     centre = low.select("src", F.col("m").alias("dst"))
@@ -40,13 +45,19 @@ def component_minimum(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst`` of one comparable type.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = edges.select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets: equal sizes and no new edge mean the same set.
+        settled = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if settled:
             break
-    nodes = _undirected(edges.select("src", "dst")).select(F.col("src").alias("node")).distinct()
+    pairs = edges.select("src", "dst")
+    nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
     star = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.join(star, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -63,3 +63,17 @@ def test_conform_preview_and_sql(spark, sf0001):
     assert n > 0 and len(first) == 5 and [r["id"] for r in first] == sorted(r["id"] for r in first)
     assert agg.count_by_area(spark.createDataFrame([("01", "A")], "area string, area_name string"), ["area", "area_name"]).count() == 1
     assert agg.recent_by_city(derive_city(spark.createDataFrame([(T0, "a, B")], "time timestamp, place string")), "time").first()["events"] == 1
+
+
+def test_components_on_chain_and_islands(spark):
+    from eventlake.operators.components import component_minimum
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(0, 60)]
+    star = [("s5", "s1"), ("s2", "s5"), ("s3", "s5"), ("s4", "s3")]
+    loop = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "a")]
+    edges = spark.createDataFrame(chain[::-1] + star + loop, "src string, dst string")
+    got = {r["node"]: r["component"] for r in component_minimum(edges).collect()}
+    assert {got[f"n{i:03d}"] for i in range(61)} == {"n000"}
+    assert {got[x] for x in ("s1", "s2", "s3", "s4", "s5")} == {"s1"}
+    assert {got[x] for x in ("a", "b", "c")} == {"a"}
+    assert len(got) == 61 + 5 + 3
