@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 
 def nearest_center(x: Column, y: Column, centers: list[tuple[float, float]]) -> Column:
-    """Number of the nearest centre by Euclidean distance; ties go to the lower number."""
-    dist = [(x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2 for cx, cy in centers]
-    if len(dist) == 1:
-        return F.lit(0)
-    best = F.least(*dist)
-    pick = F.when(dist[0] == best, F.lit(0))
-    for i, d in enumerate(dist[1:], start=1):
-        pick = pick.when(d == best, F.lit(i))
-    return pick
+    """Number of the nearest centre by Euclidean distance; ties go to the lower number.
+
+    Each squared distance is computed once, into an array; the first
+    position of its minimum is the answer.
+    """
+    dist = F.array(*[(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centers])
+    return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
 
 
 def _round_stats(pts: DataFrame, centers, previous) -> dict:
