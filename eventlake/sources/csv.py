@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.time import occurred_at
-from eventlake.schemas import CRIME_FIELDS, CRIME_SCHEMA
+from eventlake.schemas import CRIME_FIELDS
 from eventlake.session import use_utc
 from eventlake.sinks.files import CSV_READ
 from eventlake.sources.feed_text import CRIME_TIME_FORMAT, parse_whole_int
@@ -77,4 +77,4 @@ def read_incidents(
     return typed.withColumn("occurred_at", occurred_at(F.col("date_occ"), F.col("time_occ")))
 
 
-__all__ = ["CRIME_SCHEMA", "read_incidents", "read_inferred_csv", "read_typed_csv"]
+__all__ = ["read_incidents", "read_inferred_csv", "read_typed_csv"]

@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from eventlake.loads.batch import backfill, incremental_load, read_events, read_summary
