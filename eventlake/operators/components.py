@@ -40,24 +40,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
 
-def component_minimum(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_minimum(edges: DataFrame) -> DataFrame:
     """For every node with an edge: ``node`` and ``component``, the least node of its component.
 
-    ``edges`` has columns ``src`` and ``dst`` of one comparable type.
+    ``edges`` has columns ``src`` and ``dst`` of one comparable type.  Rounds go
+    on until the edge set no longer changes.
     """
-    current = edges.select(
+    start = edges.select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
+    current, size, settled = start, start.count(), False
+    while not settled:
         nxt = _small_star(_large_star(current)).checkpoint()
         nxt_size = nxt.count()
         # Both are sets: equal sizes and no new edge mean the same set.
         settled = nxt_size == size and nxt.exceptAll(current).limit(1).count() == 0
         current, size = nxt, nxt_size
-        if settled:
-            break
-    pairs = edges.select("src", "dst")
-    nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
+    nodes = start.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     star = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.join(star, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
