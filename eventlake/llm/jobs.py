@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.bpe import encode_documents
 from eventlake.llm.exact_dedup import exact_duplicates
+from eventlake.llm.html_extraction import extract_articles
 from eventlake.llm.language_id import fit_languages, identify_languages
+from eventlake.llm.license_scan import scan_licenses
+from eventlake.llm.lm_scoring import score_documents
+from eventlake.llm.quality_rules import judge_documents
 from eventlake.llm.simhash import near_duplicates
 from eventlake.llm.source_mixing import mix_sources
 from eventlake.llm.text import lower_ascii, whole_text
@@ -62,3 +66,28 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     return mix_sources(read_table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under word and word-pair counts of six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, root, "documents"), training=_fold(7) != 2)
+    return scores.withColumn("held_out", _fold(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality figures of every document and whether it is good enough to keep."""
+    return judge_documents(read_table(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages")
+    texts = extract_articles(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+    return texts.join(pages.select("page_id", "url"), "page_id").select("page_id", "url", "text", "n_chars")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their coverage and place."""
+    return scan_licenses(read_table(spark, root, "documents"))

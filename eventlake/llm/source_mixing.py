@@ -5,8 +5,8 @@ laid out by that key, a running total of their words is taken, and the source
 is cut where its budget ends.  A budget above the source's size starts over at
 the first document.
 
-A source may hold most of the corpus, so its key range is cut into slices of
-about ``slice_rows`` documents.  Slices are totalled first; the running total
+A source may hold most of the corpus, so its key range is cut into as many
+slices as each slice then has documents.  Slices are totalled first; the running total
 inside a slice then starts from the sum of those before it, and no task sees
 more than one slice of a source at a time.
 """
@@ -67,7 +67,6 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
-    slice_rows: int = 20_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -95,7 +94,7 @@ def mix_sources(
         "source_size",
         "target",
         F.monotonically_increasing_id().alias("source_no"),
-        F.ceil(F.col("documents") / slice_rows).alias("slices"),
+        F.ceil(F.sqrt("documents")).alias("slices"),
     )
     targets = settled(targets)
     placed = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).select(

@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import shared_root
+from eventlake.session import new_run_folder, shared_root
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form
 #: feed and carriage return.  Python's ``bytes.split()`` splits the same way.
@@ -33,3 +33,13 @@ def settled(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet into the shared work folder and read again.
+
+    Takes less room than a checkpoint, and the planner knows its size.
+    """
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

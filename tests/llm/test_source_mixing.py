@@ -22,13 +22,12 @@ def targets_by_hand(sizes, weights, share, most):
     return target
 
 
-@pytest.mark.parametrize("slice_rows", [7, 20_000])
-def test_targets_and_cuts(spark, slice_rows):
+def test_targets_and_cuts(spark):
     rng = random.Random(5)
     sources = [rng.choice(["hot"] * 12 + ["a", "b", "B", "é", "", None]) for _ in range(400)]
     texts = [rng.choice([None, "", " \t\n", "one\x0bword\x0cmore", made_up_words(rng, rng.randrange(1, 60))]) for _ in sources]
     docs = documents(spark, texts, sources=sources)
-    rows = {r.doc_id: r for r in mix_sources(docs, slice_rows=slice_rows).collect()}
+    rows = {r.doc_id: r for r in mix_sources(docs).collect()}
     assert len(rows) == len(texts)
     sizes, taken = defaultdict(int), defaultdict(int)
     for i, (text, source) in enumerate(zip(texts, sources)):
@@ -42,7 +41,7 @@ def test_targets_and_cuts(spark, slice_rows):
         assert rows[i].target == pytest.approx(expected[source])
     for source, target in expected.items():
         assert abs(taken[source] - target) <= 0.5
-    again = {r.doc_id: r.taken for r in mix_sources(docs.repartition(3), slice_rows=slice_rows).collect()}
+    again = {r.doc_id: r.taken for r in mix_sources(docs.repartition(3)).collect()}
     assert again == {i: r.taken for i, r in rows.items()}
 
 
