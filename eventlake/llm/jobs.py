@@ -20,6 +20,7 @@ from eventlake.llm.lm_scoring import score_documents
 from eventlake.llm.quality_rules import judge_documents
 from eventlake.llm.simhash import near_duplicates
 from eventlake.llm.source_mixing import mix_sources
+from eventlake.llm.suffix_dedup import remove_repeats
 from eventlake.llm.text import lower_ascii, whole_text
 from eventlake.sources.tables import read_table
 
@@ -91,3 +92,9 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents, with their coverage and place."""
     return scan_licenses(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without long passages that occur earlier."""
+    stripped = remove_repeats(read_table(spark, root, "documents"))
+    return stripped.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

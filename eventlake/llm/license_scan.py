@@ -88,7 +88,8 @@ def scan_licenses(
 
     ``coverage`` is the share of the template's words that the alignment matches,
     at least ``least_coverage``; ``start`` and ``end`` bound the matched span in
-    code points.  Case and punctuation do not matter.  A document may hold a
+    code points.  The band is ``band`` words to each side, and narrower for short
+    templates.  Case and punctuation do not matter.  A document may hold a
     notice several times and gives a row for each; documents without one, NULL
     texts included, give none.  Repeated rows repeat their matches.
     """
@@ -106,11 +107,12 @@ def scan_licenses(
                 shifts[name].add(at - place)
         for name, starts in shifts.items():
             spans, last = set(), None
+            reach = min(band, len(wanted[name]) // 4)
             for shift in sorted(starts):
-                if last is not None and shift - last <= band // 2:
+                if last is not None and shift - last <= reach // 2:
                     continue  # the band of the last alignment covers it
                 last = shift
-                matches, first, end = align(wanted[name], words, shift, band)
+                matches, first, end = align(wanted[name], words, shift, reach)
                 if matches >= least_coverage * len(wanted[name]) and (first, end) not in spans:
                     spans.add((first, end))
                     start = len(text[: places[first].start()].decode("utf-8", "replace"))
