@@ -94,22 +94,65 @@ def _anchor_rows(texts: DataFrame, chunk: int = 400_000) -> DataFrame:
     return texts.mapInArrow(run, f"gram long, around long, id {texts.schema['id'].dataType.simpleString()}, at int")
 
 
-def repeats_in_shard(stretches: list[bytes], rank: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Strings of the shard that also start earlier: the stretch each is in and where it starts there.
-
-    Stretch i is from document ``rank[i]``, place ``first[i]``.
-    """
+def _repeated_parts(stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Where stretches hold strings whose hash the shard has twice: stretch, place in it, and those bytes."""
     sizes = np.array([len(s) for s in stretches])
+    hashes = LETTERS[np.frombuffer(b"".join(stretches), np.uint8)]
+    for level, span in enumerate((1, 2, 4, 8, 16, 32)):
+        hashes = hashes[:-span] * (SPREAD[level % 3] + np.uint64(2 * level)) + hashes[span:]
+    count = max(0, int(sizes.sum()) - LENGTH + 1)
+    hashes = mixed(hashes[:count] * SPREAD[0] + hashes[LENGTH - 64 :][:count])
+    bounds = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sizes)), sizes)[:count]
+    whole = np.flatnonzero(np.arange(count) + LENGTH <= bounds[owner] + sizes[owner])
+    _, same, times = np.unique(hashes[whole], return_inverse=True, return_counts=True)
+    found = whole[times[same] > 1]
+    opens = np.flatnonzero(np.diff(found, prepend=-2) != 1) if len(found) else found
+    # Strings of two neighbouring stretches never follow on directly: the last of a stretch ends with it.
+    first, last = found[opens], found[np.append(opens[1:], len(found))[: len(opens)] - 1]
+    within = owner[first]
+    start = first - bounds[within]
+    parts = [stretches[i][a:b] for i, a, b in zip(within.tolist(), start.tolist(), (start + last - first + LENGTH).tolist())]
+    return within, start, parts
+
+
+def repeats_in_shard(stretches: list[bytes], rank: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Repeats in the shard: the stretch each is in, and where it starts and ends there.
+
+    Stretch i is from document ``rank[i]``, place ``first[i]``.  Parts without
+    a repeated string are left out, and of equal parts only the earliest is
+    sorted; the others are repeats as they are.
+    """
+    owner, start, parts = _repeated_parts(stretches)
+    order = np.lexsort((first[owner] + start, rank[owner])).tolist()
+    earliest: dict[bytes, int] = {}
+    copies = [i for i in order if earliest.setdefault(parts[i], i) != i]
+    ends = start + np.array([len(p) for p in parts], np.int64)
+    single = np.array(list(earliest.values()), np.int64)
+    if not len(single):
+        return owner, start, ends
+    inside, at = _sorted_repeats(list(earliest), rank[owner[single]], (first[owner] + start)[single])
+    at = at + start[single[inside]]
+    return (
+        np.concatenate((owner[copies], owner[single[inside]])),
+        np.concatenate((start[copies], at)),
+        np.concatenate((ends[copies], at + LENGTH)),
+    )
+
+
+def _sorted_repeats(parts: list[bytes], rank: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings that also start earlier, found side by side in the suffix array of ``parts``."""
+    sizes = np.array([len(p) for p in parts])
     bounds = np.cumsum(sizes + 1) - sizes - 1
-    letters = np.frombuffer(b"\0".join([*stretches, b""]), np.uint8).astype(np.int64) + 2
+    letters = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int64) + 2
     letters[bounds + sizes] = 1
     order = np.array(suffix_array([*letters.tolist(), 0], 258))[1:]
     shared = permuted_common_prefixes(letters, order, LENGTH)
     group = np.cumsum(shared[order] < LENGTH)
     owner = np.searchsorted(bounds, order, "right") - 1
-    whole = order + LENGTH <= bounds[owner] + sizes[owner]
-    group, owner, at = group[whole], owner[whole], (order - bounds[np.searchsorted(bounds, order, "right") - 1])[whole]
-    return _all_but_earliest(group, owner, at, rank, first)
+    at = order - bounds[owner]
+    whole = at + LENGTH <= sizes[owner]
+    return _all_but_earliest(group[whole], owner[whole], at[whole], rank, first)
 
 
 def _all_but_earliest(group, owner, at, rank, first) -> tuple[np.ndarray, np.ndarray]:
@@ -135,11 +178,12 @@ def repeats_of_one_anchor(stretches: list[bytes], anchors: np.ndarray, rank: np.
         at = anchors[owner] - before
         strings = np.array([stretches[i][a : a + LENGTH] + b"." for i, a in zip(owner.tolist(), at.tolist())], f"S{LENGTH + 1}")
         if len(strings):
-            yield _all_but_earliest(np.unique(strings, return_inverse=True)[1], owner, at, rank, first)
+            owner, at = _all_but_earliest(np.unique(strings, return_inverse=True)[1], owner, at, rank, first)
+            yield owner, at, at + LENGTH
 
 
 def _shard_repeats(stretches: DataFrame, shard_bytes: int) -> DataFrame:
-    """``id`` and ``start`` of repeats among stretches of text dealt out by anchor."""
+    """``id``, ``start`` and ``end`` of repeats among stretches of text dealt out by anchor."""
 
     def judged(gram: np.ndarray, part: pa.Table) -> Iterator[pa.RecordBatch]:
         texts, ids = part["stretch"].to_pylist(), part["id"].combine_chunks()
@@ -149,8 +193,9 @@ def _shard_repeats(stretches: DataFrame, shard_bytes: int) -> DataFrame:
             found = repeats_of_one_anchor(texts, anchors - first, rank, first)
         else:
             found = [repeats_in_shard(texts, rank, first)]
-        for owner, at in found:
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), pa.array((first[owner] + at).astype(np.int32))], ["id", "start"])
+        for owner, start, end in found:
+            places = [pa.array((first[owner] + at).astype(np.int32)) for at in (start, end)]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner)), *places], ["id", "start", "end"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -179,7 +224,7 @@ def _shard_repeats(stretches: DataFrame, shard_bytes: int) -> DataFrame:
             start = end
 
     kind = stretches.schema["id"].dataType.simpleString()
-    return stretches.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"id {kind}, start int")
+    return stretches.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"id {kind}, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, shard_bytes: int = 300_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,7 +275,7 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = 300_000, id_col: str = "d
     repeats = (
         marks.where("is_copy")
         .select("id", F.greatest(F.col("at") - LEAD, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end"))
-        .unionByName(_shard_repeats(stretches, shard_bytes).select("id", "start", (F.col("start") + LENGTH).alias("end")))
+        .unionByName(_shard_repeats(stretches, shard_bytes))
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
