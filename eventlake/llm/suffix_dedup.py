@@ -124,9 +124,13 @@ def repeats_in_shard(stretches: list[bytes], rank: np.ndarray, first: np.ndarray
     sorted; the others are repeats as they are.
     """
     owner, start, parts = _repeated_parts(stretches)
-    order = np.lexsort((first[owner] + start, rank[owner])).tolist()
+    places = list(zip(rank[owner].tolist(), (first[owner] + start).tolist()))
     earliest: dict[bytes, int] = {}
-    copies = [i for i in order if earliest.setdefault(parts[i], i) != i]
+    copies = []
+    for i in sorted(range(len(parts)), key=places.__getitem__):
+        # Stretches of one document overlap, so the same place may come up twice.
+        if places[earliest.setdefault(parts[i], i)] != places[i]:
+            copies.append(i)
     ends = start + np.array([len(p) for p in parts], np.int64)
     single = np.array(list(earliest.values()), np.int64)
     if not len(single):
