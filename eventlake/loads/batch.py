@@ -92,14 +92,25 @@ def touched_days(rows: DataFrame, feed: FeedLoad) -> list:
     return [r[0] for r in rows.select(event_day(feed).alias("d")).distinct().collect()]
 
 
+def empty_days(table: str, spark: SparkSession, days: Sequence) -> None:
+    """Leave the partitions of ``days`` without rows.
+
+    An overwrite by partition only replaces days that new rows fall on, so a
+    day that lost its last row needs an empty partition written in its place.
+    """
+    schema = spark.read.parquet(table).drop(PARTITION_COL).schema
+    for day in days:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/{PARTITION_COL}={name}")
+
+
 def refresh_summary(spark: SparkSession, wh: Warehouse, feed: FeedLoad, days: Sequence | None = None) -> None:
     """Recompute the summary from stored events: all of it, or only ``days``.
 
     With ``days`` only those day partitions are rewritten (dynamic partition
     overwrite), so other days' files stay as they are, and the event scan
-    reads only those day partitions.  If a refreshed day no longer has any
-    event but still has summary rows, the whole summary is rebuilt instead,
-    since an overwrite by partition cannot empty a day.
+    reads only those day partitions.  A refreshed day without any event is
+    left without summary rows.
     """
     events = spark.read.parquet(wh.events)
     if days is None:
@@ -113,10 +124,8 @@ def refresh_summary(spark: SparkSession, wh: Warehouse, feed: FeedLoad, days: Se
     summary_rows(events.where(_day_filter(days)), feed).write.parquet(staging)
     fresh = spark.read.parquet(staging)
     emptied = set(days) - {r[0] for r in fresh.select(PARTITION_COL).distinct().collect()}
-    stored = read_stored(spark, wh.summary)
-    if emptied and stored is not None and stored.where(_day_filter(sorted(emptied, key=lambda d: (d is None, d)))).limit(1).count():
-        write_summary(summary_rows(events, feed), wh.summary, feed, wh.summary_by_day)
-        return
+    if emptied and read_stored(spark, wh.summary) is not None:
+        empty_days(wh.summary, spark, emptied)
     (
         _by_day(fresh, feed)
         .write.mode("overwrite")
@@ -253,7 +262,9 @@ def merge_newest(
         return
     kept = stored.where(_day_filter(days)).join(winners.select(feed.key), feed.key, "left_anti")
     kept.select(*feed.stored).unionByName(winners).write.parquet(f"{staging}/days")
-    overwrite_days(spark.read.parquet(f"{staging}/days"), wh.events, feed.event_time, [feed.place])
+    merged = spark.read.parquet(f"{staging}/days")
+    overwrite_days(merged, wh.events, feed.event_time, [feed.place])
+    empty_days(wh.events, spark, set(days) - set(touched_days(merged, feed)))
     if refresh:
         refresh_summary(spark, wh, feed, days)
 

@@ -36,7 +36,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, check_h
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV taking names from the header and types from the data."""
     use_utc(spark)
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return spark.read.option("header", "true").option("inferSchema", "true").option("escape", '"').csv(path)
 
 
 def read_incidents(

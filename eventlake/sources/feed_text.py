@@ -31,8 +31,8 @@ FILE_BROADCAST_LIMIT = 1_000_000
 QUAKE_NAMES = [n for n, _ in QUAKE_FIELDS]
 CRIME_NAMES = [n for n, _ in CRIME_FIELDS]
 
-# A quoted CSV field, with doubled quotes inside.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted stretch of a CSV line; a doubled quote inside a field ends one and starts the next.
+_QUOTED = r'"[^"]*"'
 
 
 def clean_line(line: Column) -> Column:

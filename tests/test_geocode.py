@@ -36,7 +36,6 @@ def test_edge_cases(spark):
         "latitude float, longitude float",
     )
     got = {(r["latitude"], r["longitude"]): r for r in position_addresses(pts, gaz, "latitude", "longitude", 50.0).collect()}
-    assert got[(0.0, pytest.approx(179.9))]["place_id"] if False else True
     across = [r for k, r in got.items() if k[0] == 0.0][0]
     assert across["place_id"] == 1 and across["city"] == "East"
     twin = got[(10.0, 10.0)]

@@ -1,6 +1,8 @@
+import datetime as dt
+
 import pytest
 
-from eventlake.loads.batch import backfill, incremental_load, read_events, read_summary
+from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary
 from eventlake.loads.feeds import QUAKE_LOAD, Warehouse
 from eventlake.plans import loads as ld
 from eventlake.schemas import QUAKE_COLUMNS
@@ -66,3 +68,16 @@ def test_landing_a_batch_again_replaces_only_its_folder(spark, sf0001, scratch):
     assert back.where(F.col("batch_id") == first).count() == 3
     assert back.where(F.col("batch_id") == first).select("area").distinct().collect()[0][0] == "99"
     assert back.where(F.col("batch_id") == other).count() == table.where(F.col("batch_id") == other).count()
+
+
+def test_revision_that_moves_the_only_event_of_a_day(spark, scratch):
+    """The old day is left empty in the event table and in the summary."""
+    wh = Warehouse(scratch)
+    schema = spark.createDataFrame([], "id string, updated timestamp, time timestamp, mag float, city string").schema
+    for version, day in ((1, 3), (2, 8)):
+        row = ("a", dt.datetime(2024, 1, version), dt.datetime(2024, 1, day), float(version), "x")
+        batch = spark.createDataFrame([row], schema)
+        missing = [c for c in QUAKE_LOAD.stored if c not in batch.columns]
+        merge_newest(spark, batch.selectExpr("*", *[f"cast(null as string) {c}" if c in ("net", "magType", "place", "type", "status", "locationSource", "magSource") else f"cast(null as float) {c}" for c in missing]), wh, QUAKE_LOAD)
+    assert [(r.id, r.mag) for r in read_events(spark, wh, QUAKE_LOAD).collect()] == [("a", 2.0)]
+    assert read_summary(spark, wh, QUAKE_LOAD).count() == 1
