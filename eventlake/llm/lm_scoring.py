@@ -165,7 +165,8 @@ def score_documents(
     ``n_known`` counts tokens that occur in training.  Repeated rows repeat
     their result.
 
-    The filter takes ``filter_mb``.  Exact counts of words that make up at least
+    The filter takes a byte or two per training token, up to ``filter_mb`` (a
+    power of two).  Exact counts of words that make up at least
     one in ``frequent_words`` of all tokens travel to the tasks (there cannot be
     more than that many); rarer words are joined to their counts.
     ``fit_documents`` training texts fit the smoothing.
@@ -180,7 +181,7 @@ def score_documents(
     known = sorted((row["gram"] % 2**64, row["count"]) for row in frequent.collect())
 
     segments = 64
-    bits = filter_mb * 2**20 * 8 // segments
+    bits = min(filter_mb * 2**23 // segments, max(2**13, 1 << (total * 8 // segments).bit_length()))
     words = build_filter(counts, 8, bits)
     pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
     sample = docs.where(training).orderBy(F.xxhash64(id_col)).select(F.substring(text_col, 1, 20_000).alias("text")).limit(fit_documents)
