@@ -90,10 +90,10 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
         if current >= 0:
             yield out()
 
+    segment = F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int")
     filled = (
-        grams.withColumn("segment", F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int"))
-        .repartition("segment")
-        .groupBy("segment", "gram")
+        grams.repartition(segment)
+        .groupBy(segment.alias("segment"), "gram")
         .agg(F.sum("count").alias("count"))
         .sortWithinPartitions("segment", F.desc("count"))
         .mapInArrow(run, "segment int, bits binary")
@@ -151,7 +151,7 @@ def score_documents(
     docs: DataFrame,
     training: Column,
     filter_mb: int = 64,
-    frequent_words: int = 100_000,
+    frequent_words: int = 1_000_000,
     fit_documents: int = 300,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -165,7 +165,7 @@ def score_documents(
     ``n_known`` counts tokens that occur in training.  Repeated rows repeat
     their result.
 
-    The filter takes a byte or two per training token, up to ``filter_mb`` (a
+    The filter takes half a byte to a byte per training token, up to ``filter_mb`` (a
     power of two).  Exact counts of words that make up at least
     one in ``frequent_words`` of all tokens travel to the tasks (there cannot be
     more than that many); rarer words are joined to their counts.
@@ -177,11 +177,12 @@ def score_documents(
     counts = stored(count_grams(learnt, 1).groupBy("gram").agg(F.sum("count").alias("count")), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     total, distinct = sums["total"], sums["distinct"]
-    frequent = counts.where(F.col("count") * frequent_words > total)
-    known = sorted((row["gram"] % 2**64, row["count"]) for row in frequent.collect())
+    frequent = counts.where(F.col("count") * frequent_words > total).toArrow()
+    known = frequent["gram"].to_numpy().view(np.uint64)
+    by_gram = np.argsort(known)
 
     segments = 64
-    bits = min(filter_mb * 2**23 // segments, max(2**13, 1 << (total * 8 // segments).bit_length()))
+    bits = min(filter_mb * 2**23 // segments, max(2**13, 1 << (total * 4 // segments).bit_length()))
     words = build_filter(counts, 8, bits)
     pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
     sample = docs.where(training).orderBy(F.xxhash64(id_col)).select(F.substring(text_col, 1, 20_000).alias("text")).limit(fit_documents)
@@ -194,8 +195,8 @@ def score_documents(
         {
             "words": words,
             "pairs": pairs,
-            "known": np.array([gram for gram, _ in known], np.uint64),
-            "counts": np.array([count for _, count in known], np.int64),
+            "known": known[by_gram],
+            "counts": frequent["count"].to_numpy()[by_gram],
         },
     )
 
