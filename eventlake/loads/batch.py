@@ -8,6 +8,7 @@ is repaired by running it again.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -175,9 +176,15 @@ def hourly_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLo
 
 # --- L2: keyed, repeatable loads --------------------------------------------------------------
 
-def split_rejects(rows: DataFrame, wh: Warehouse, feed: FeedLoad) -> DataFrame:
-    """Write NULL-key rows to the rejects table; return the others."""
-    rows.where(F.col(feed.key).isNull()).write.mode("append").parquet(wh.rejects)
+def split_rejects(rows: DataFrame, source: str, wh: Warehouse, feed: FeedLoad) -> DataFrame:
+    """Write NULL-key rows to the rejects table; return the others.
+
+    Each ``source`` (a landed file or a micro-batch) has its own part of the
+    table, so loading it again replaces its rejects instead of repeating them.
+    """
+    part = hashlib.sha256(source.encode()).hexdigest()[:16]
+    rejected = rows.where(F.col(feed.key).isNull()).withColumn("source", F.lit(source))
+    rejected.write.mode("overwrite").parquet(f"{wh.rejects}/part=p{part}")
     return rows.where(F.col(feed.key).isNotNull())
 
 
@@ -216,7 +223,7 @@ def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: F
     dropped, so a rerun after a crash between append and refresh still
     repairs the summary.
     """
-    rows = split_rejects(feed.read(spark, file_path), wh, feed)
+    rows = split_rejects(feed.read(spark, file_path), file_path, wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
     candidates(rows, feed).write.parquet(staging)
     batch = spark.read.parquet(staging)
@@ -227,6 +234,24 @@ def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: F
 
 # --- upsert: every key holds its newest version -------------------------------------------------
 
+def unrefreshed_days(spark: SparkSession, wh: Warehouse) -> set:
+    """Days whose events a merge has changed but whose summary it has not refreshed yet."""
+    noted = read_stored(spark, wh.unrefreshed)
+    return set() if noted is None else {r["day"] for r in noted.collect()}
+
+
+def note_unrefreshed(spark: SparkSession, wh: Warehouse, days: set) -> None:
+    spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("overwrite").parquet(wh.unrefreshed)
+
+
+def refresh_noted(spark: SparkSession, wh: Warehouse, feed: FeedLoad) -> None:
+    """Refresh the summary of the days noted before the event table was changed."""
+    days = unrefreshed_days(spark, wh)
+    if days:
+        refresh_summary(spark, wh, feed, list(days))
+        note_unrefreshed(spark, wh, set())
+
+
 def merge_newest(
     spark: SparkSession, batch: DataFrame, wh: Warehouse, feed: FeedLoad, newer_wins: bool = True, refresh: bool = True
 ) -> None:
@@ -236,19 +261,24 @@ def merge_newest(
     otherwise the incoming row always replaces it.  New keys are inserted.
     Only the day partitions holding replaced or new rows are rewritten, and
     the summary days of both the old and the new versions are refreshed.
-    Merging the same rows again changes nothing.
+    Those days are noted before any event is written, so a merge that stopped
+    half way is completed by merging the same rows again.  Otherwise merging
+    the same rows again changes nothing.
     """
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
     stored = read_stored(spark, wh.events)
     if stored is None:
+        if refresh:
+            note_unrefreshed(spark, wh, set(touched_days(batch, feed)))
         append_partitioned(batch.select(*feed.stored), wh.events, feed.event_time, [feed.place])
         if refresh:
-            refresh_summary(spark, wh, feed, touched_days(batch, feed))
+            refresh_noted(spark, wh, feed)
         return
     keys = batch.select(feed.key)
     old = stored.join(broadcast_if_small(keys, batch.count(), KEY_BROADCAST_LIMIT), feed.key, "left_semi")
     if newer_wins and feed.version is not None:
-        prev = old.select(feed.key, F.col(feed.version).alias("_prev"))
+        # A merge that stopped half way can leave a key with its old and its new version.
+        prev = old.groupBy(feed.key).agg(F.min(feed.version).alias("_prev"))
         winners = batch.join(prev, feed.key, "left").where(
             F.col("_prev").isNull() | (F.col(feed.version) > F.col("_prev"))
         ).drop("_prev")
@@ -259,14 +289,18 @@ def merge_newest(
     replaced = old.join(winners.select(feed.key), feed.key, "left_semi")
     days = sorted(set(touched_days(winners, feed)) | set(touched_days(replaced, feed)), key=lambda d: (d is None, d))
     if not days:
+        if refresh:
+            refresh_noted(spark, wh, feed)
         return
+    if refresh:
+        note_unrefreshed(spark, wh, unrefreshed_days(spark, wh) | set(days))
     kept = stored.where(_day_filter(days)).join(winners.select(feed.key), feed.key, "left_anti")
     kept.select(*feed.stored).unionByName(winners).write.parquet(f"{staging}/days")
     merged = spark.read.parquet(f"{staging}/days")
     overwrite_days(merged, wh.events, feed.event_time, [feed.place])
     empty_days(wh.events, spark, set(days) - set(touched_days(merged, feed)))
     if refresh:
-        refresh_summary(spark, wh, feed, days)
+        refresh_noted(spark, wh, feed)
 
 
 def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
@@ -275,7 +309,7 @@ def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLo
     For a feed with versions the newest version wins; for a feed without,
     the later file wins, so files must be merged in landing order.
     """
-    rows = split_rejects(feed.read(spark, file_path), wh, feed)
+    rows = split_rejects(feed.read(spark, file_path), file_path, wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
     candidates(rows, feed).write.parquet(staging)
     merge_newest(spark, spark.read.parquet(staging), wh, feed)

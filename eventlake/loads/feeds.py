@@ -123,3 +123,8 @@ class Warehouse:
     def rejects(self) -> str:
         """Rows refused by keyed loads (NULL key)."""
         return f"{self.root}/rejects"
+
+    @property
+    def unrefreshed(self) -> str:
+        """Days whose summary a merge still has to refresh."""
+        return f"{self.root}/unrefreshed_days"

@@ -1,10 +1,10 @@
 """K-means over positions, run as repeated DataFrame aggregations.
 
 The points are spread over all cores, checkpointed once (cutting their
-lineage) and kept in memory.  Each round is one pass over them that assigns every point to its
-nearest centre (ties to the lower centre number), sums positions per centre,
-and counts how many points changed centre since the previous round.  Only
-the k centres, never the points, come back to the driver.
+lineage) and kept in memory.  Each round is one pass over them that assigns
+every point to its nearest centre (ties to the lower centre number) and sums
+positions per centre.  Only the k centres, never the points, come back to the
+driver.
 """
 
 from __future__ import annotations
@@ -13,29 +13,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nearest_center(x: Column, y: Column, centers: list[tuple[float, float]]) -> Column:
+def nearest_center(x: Column, y: Column, centers: list[tuple[Column, Column]]) -> Column:
     """Number of the nearest centre by Euclidean distance; ties go to the lower number.
 
     Each squared distance is computed once, into an array; the first
     position of its minimum is the answer.
     """
-    dist = F.array(*[(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centers])
+    dist = F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centers])
     return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
 
 
-def _round_stats(pts: DataFrame, centers, previous) -> dict:
-    """One pass: per centre the count and coordinate sums, and how many of its
-    points had another centre under the previous centres.
+def _beside(pts: DataFrame, centers: list[tuple[float, float]], name: str) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Points with the centres as columns of every row.
+
+    As constants they would change the text of the compiled code, which every
+    round would then compile and warm up anew; as one broadcast row they do not.
+    """
+    names = [f"{name}{axis}{j}" for j in range(len(centers)) for axis in "xy"]
+    row = pts.sparkSession.createDataFrame([tuple(v for c in centers for v in c)], ", ".join(f"{n} double" for n in names))
+    columns = [(F.col(f"{name}x{j}"), F.col(f"{name}y{j}")) for j in range(len(centers))]
+    return pts.join(F.broadcast(row)), columns
+
+
+def _round_stats(pts: DataFrame, centers: list[tuple[float, float]]) -> dict:
+    """Per centre the count and coordinate sums of its points.
 
     The grouping key has at most k values, so the partial aggregate sends at
     most k rows per task through the shuffle.
     """
-    now = nearest_center(F.col("x"), F.col("y"), centers)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy")]
-    if previous is not None:
-        before = nearest_center(F.col("x"), F.col("y"), previous)
-        aggs.append(F.count(F.when(before != now, 1)).alias("changed"))
-    return {r["c"]: r for r in pts.groupBy(now.alias("c")).agg(*aggs).collect()}
+    rows, columns = _beside(pts, centers, "c")
+    nearest = nearest_center(F.col("x"), F.col("y"), columns).alias("c")
+    sums = rows.select("x", "y", nearest).groupBy("c").agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"))
+    return {r["c"]: r for r in sums.collect()}
+
+
+def _same_assignment(pts: DataFrame, previous: list[tuple[float, float]], centers: list[tuple[float, float]]) -> bool:
+    rows, before = _beside(pts, previous, "p")
+    rows, now = _beside(rows, centers, "c")
+    x, y = F.col("x"), F.col("y")
+    return rows.where(nearest_center(x, y, before) != nearest_center(x, y, now)).isEmpty()
 
 
 def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int = 100) -> tuple[list[tuple[float, float]], list[int]]:
@@ -53,10 +69,11 @@ def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int =
         centers = [(r["x"], r["y"]) for r in start]
         previous: list[tuple[float, float]] | None = None
         counts = [0] * len(centers)
-        for _ in range(max_rounds):
-            stats = _round_stats(pts, centers, previous)
-            counts = [stats[j]["n"] if j in stats else 0 for j in range(len(centers))]
-            if previous is not None and sum(r["changed"] for r in stats.values()) == 0:
+        for _ in range(max_rounds if centers else 0):
+            stats = _round_stats(pts, centers)
+            last, counts = counts, [stats[j]["n"] if j in stats else 0 for j in range(len(centers))]
+            # Unequal counts already show that some point changed its centre.
+            if previous is not None and counts == last and _same_assignment(pts, previous, centers):
                 break
             moved = [
                 (stats[j]["sx"] / stats[j]["n"], stats[j]["sy"] / stats[j]["n"]) if j in stats else centers[j]

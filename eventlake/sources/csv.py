@@ -10,7 +10,7 @@ from eventlake.functions.time import occurred_at
 from eventlake.schemas import CRIME_FIELDS
 from eventlake.session import use_utc
 from eventlake.sinks.files import CSV_READ
-from eventlake.sources.feed_text import CRIME_TIME_FORMAT, parse_whole_int
+from eventlake.sources.feed_text import CRIME_TIME_FORMAT, parse_float, parse_whole_int
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, check_header: bool = True, extra: T.StructType | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def read_incidents(
         elif isinstance(dtype, T.IntegerType):
             c = parse_whole_int(c)
         elif isinstance(dtype, T.FloatType):
-            c = c.try_cast(T.FloatType())
+            c = parse_float(c)
         cols.append(c.cast(dtype).alias(name))
     extra_cols = [F.col(f.name) for f in extra.fields] if extra else []
     typed = raw.select(*cols, *extra_cols)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.text import strip_unicode
 from eventlake.functions.time import occurred_at
 from eventlake.operators.sizing import broadcast_if_small
 from eventlake.schemas import CRIME_FIELDS, QUAKE_FIELDS
@@ -22,7 +23,7 @@ from eventlake.schemas import CRIME_FIELDS, QUAKE_FIELDS
 BOM = "\ufeff"
 
 # Date-time layouts of the two feeds' text.
-QUAKE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+QUAKE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 CRIME_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 # Landed files whose ids are broadcast when picking their lines.
@@ -31,6 +32,9 @@ FILE_BROADCAST_LIMIT = 1_000_000
 QUAKE_NAMES = [n for n, _ in QUAKE_FIELDS]
 CRIME_NAMES = [n for n, _ in CRIME_FIELDS]
 
+# A decimal number, with or without an exponent; Java's float syntax would also take "2d" and "NaN".
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # A quoted stretch of a CSV line; a doubled quote inside a field ends one and starts the next.
 _QUOTED = r'"[^"]*"'
 
@@ -61,11 +65,11 @@ def split_fields(line: Column, n: int, quoted_empty_is_text: bool = False) -> Co
 
 
 def _quake_name(field: Column) -> Column:
-    return F.lower(F.trim(field))
+    return F.lower(strip_unicode(field))
 
 
 def _crime_name(field: Column) -> Column:
-    return F.regexp_replace(F.lower(F.trim(field)), "[ -]+", "_")
+    return F.regexp_replace(F.lower(strip_unicode(field)), "[ -]+", "_")
 
 
 def header_matches(line: Column, names: Sequence[str], normalise) -> Column:
@@ -109,7 +113,7 @@ def header_check(lines: DataFrame, batches: DataFrame) -> DataFrame:
 # --- typed values ---------------------------------------------------------------
 
 def parse_float(field: Column) -> Column:
-    return field.try_cast(T.FloatType())
+    return F.when(field.rlike(_DECIMAL), field.try_cast(T.FloatType()))
 
 
 def parse_whole_int(field: Column) -> Column:

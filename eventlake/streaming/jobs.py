@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.loads.batch import insert_new_keys, merge_newest, read_stored, refresh_summary, touched_days
+from eventlake.functions.text import strip_unicode
+from eventlake.loads.batch import insert_new_keys, merge_newest, read_stored, refresh_summary, split_rejects, touched_days
 from eventlake.loads.feeds import FeedLoad, Warehouse
 from eventlake.operators.sizing import broadcast_if_small
 from eventlake.operators.versions import earliest_by, latest_by
@@ -53,11 +54,10 @@ def ingest_batch(lines: DataFrame, epoch: int, wh: Warehouse, feed: FeedLoad, la
     spark = lines.sparkSession
     lines = _stage(lines, wh.root, epoch)
     ok, bad = checked_files(lines, feed.name)
-    bad.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(f"{wh.root}/rejected_files")
+    bad.write.mode("overwrite").parquet(f"{wh.root}/rejected_files/epoch={epoch}")
     rows = parse_rows(lines.join(ok, "batch_id", "left_semi"), feed.name)
     rows = _stage(_with_landing(rows, landing_log), wh.root, epoch)
-    rows.where(F.col(feed.key).isNull()).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(wh.rejects)
-    rows = rows.where(F.col(feed.key).isNotNull())
+    rows = split_rejects(rows, f"micro-batch {epoch}", wh, feed)
     days = touched_days(rows, feed)
     order = ["landed_at", "batch_id"]
     if feed.version is not None:
@@ -157,7 +157,7 @@ def alert_batch(lines: DataFrame, epoch: int, root: str, landing_log: DataFrame,
     strong = rows.where(
         F.col("id").isNotNull()
         & (F.col("mag") >= F.lit(float(min_mag)))
-        & (F.lower(F.trim(F.col("type"))) == "earthquake")
+        & (F.lower(strip_unicode(F.col("type"))) == "earthquake")
     )
     first = earliest_by(strong, "id", ["landed_at", "batch_id", "updated"], ["updated", "time", "mag", "place", "batch_id"])
     alerts = first.select("id", F.col("updated").alias("alert_updated"), "time", "mag", "place", "batch_id")

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 
@@ -157,10 +158,16 @@ def test_lookup_keeps_rows(spark, root):
     assert all(s is not None for _, s in scales)
 
 
-def test_forecast_shape(spark, root):
-    out = an.daily_count_forecast(spark, root).collect()
-    areas = {r["area"] for r in out}
-    assert len(out) == 7 * len(areas) and all(r["forecast_reports"] >= 0 for r in out)
+def test_forecast_follows_weekdays_and_recent_weeks(spark):
+    monday = dt.date(2024, 1, 1)
+    days = [monday + dt.timedelta(days=i) for i in range(20 * 7)]
+    rows = [("a", d) for d in days for _ in range(5 if d.weekday() == 0 else 1)]
+    rows += [("b", d) for d in days[70:]] + [("c", None)]
+    out = an.forecast_daily_counts(spark.createDataFrame(rows, "area string, day date")).collect()
+    got = {(r["area"], r["day"].weekday()): r["forecast_reports"] for r in out}
+    assert len(out) == 14 and min(r["day"] for r in out) == days[-1] + dt.timedelta(days=1)
+    assert all(abs(got["a", w] - (5 if w == 0 else 1)) < 1e-9 for w in range(7))
+    assert all(0.5 < got["b", w] < 1 for w in range(7))
 
 
 def test_arrest_model_beats_chance(spark, root):

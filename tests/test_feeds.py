@@ -53,6 +53,19 @@ def test_quake_text_parse(spark):
     assert bad == {4: "bad_value", 5: "too_few_fields", 6: "too_many_fields"}
 
 
+def test_numbers_times_and_headers_are_read_strictly(spark):
+    texts = ["1.5", "-2", ".5", "1.0E-4", " 3 ", "2d", "1.5f", "NaN", "Infinity", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(feed_text.parse_float(F.col("t"))).collect()]
+    assert got[:3] == [1.5, -2.0, 0.5] and abs(got[3] - 1e-4) < 1e-9 and got[4] == 3.0 and got[5:] == [None] * 6
+    times = ["2023-03-24T15:15Z", "2023-03-24T15:15:43Z", "2023-03-24T15:15:43.203+01:00", "2023-03-24"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string")
+    got = [str(r[0]) for r in df.orderBy("i").select(feed_text.parse_quake_time(F.col("t"))).collect()]
+    assert got == ["2023-03-24 15:15:00", "2023-03-24 15:15:43", "2023-03-24 14:15:43.203000", "None"]
+    header = spark.createDataFrame([("\t" + ",".join(feed_text.QUAKE_NAMES) + "\t",)], "line string")
+    assert header.select(feed_text.quake_header_ok(F.col("line"))).first()[0]
+
+
 def test_crime_text_parse(spark):
     lines, batches = lines_df(spark, {3: ("crime", [CRIME_HEADER, CRIME_LINE, CRIME_LINE.replace("1304", "13.5")])})
     rows = feed_text.read_feed_text(lines, batches, "crime").orderBy("line_no").collect()

@@ -1,7 +1,9 @@
+import dataclasses
 import datetime as dt
 
 import pytest
 
+from eventlake.loads import batch as batch_loads
 from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary
 from eventlake.loads.feeds import QUAKE_LOAD, Warehouse
 from eventlake.plans import loads as ld
@@ -70,14 +72,45 @@ def test_landing_a_batch_again_replaces_only_its_folder(spark, sf0001, scratch):
     assert back.where(F.col("batch_id") == other).count() == table.where(F.col("batch_id") == other).count()
 
 
+def quake_version(spark, version: int, day: int, key: str | None = "a"):
+    """One made-up quake record; a greater version has a greater magnitude."""
+    row = (key, dt.datetime(2024, 1, version), dt.datetime(2024, 1, day), float(version), "x")
+    batch = spark.createDataFrame([row], "id string, updated timestamp, time timestamp, mag float, city string")
+    texts = ("net", "magType", "place", "type", "status", "locationSource", "magSource")
+    missing = [c for c in QUAKE_LOAD.stored if c not in batch.columns]
+    return batch.selectExpr("*", *[f"cast(null as {'string' if c in texts else 'float'}) {c}" for c in missing])
+
+
 def test_revision_that_moves_the_only_event_of_a_day(spark, scratch):
     """The old day is left empty in the event table and in the summary."""
     wh = Warehouse(scratch)
-    schema = spark.createDataFrame([], "id string, updated timestamp, time timestamp, mag float, city string").schema
     for version, day in ((1, 3), (2, 8)):
-        row = ("a", dt.datetime(2024, 1, version), dt.datetime(2024, 1, day), float(version), "x")
-        batch = spark.createDataFrame([row], schema)
-        missing = [c for c in QUAKE_LOAD.stored if c not in batch.columns]
-        merge_newest(spark, batch.selectExpr("*", *[f"cast(null as string) {c}" if c in ("net", "magType", "place", "type", "status", "locationSource", "magSource") else f"cast(null as float) {c}" for c in missing]), wh, QUAKE_LOAD)
+        merge_newest(spark, quake_version(spark, version, day), wh, QUAKE_LOAD)
     assert [(r.id, r.mag) for r in read_events(spark, wh, QUAKE_LOAD).collect()] == [("a", 2.0)]
     assert read_summary(spark, wh, QUAKE_LOAD).count() == 1
+
+
+def test_merge_that_stopped_before_the_summary_is_completed_by_a_rerun(spark, scratch, monkeypatch):
+    wh = Warehouse(scratch)
+    merge_newest(spark, quake_version(spark, 1, 3), wh, QUAKE_LOAD)
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(batch_loads, "refresh_summary", stop)
+        with pytest.raises(InterruptedError):
+            merge_newest(spark, quake_version(spark, 2, 8), wh, QUAKE_LOAD)
+    merge_newest(spark, quake_version(spark, 2, 8), wh, QUAKE_LOAD)
+    summary = read_summary(spark, wh, QUAKE_LOAD).collect()
+    assert [(r["max_mag"], r["earthquakes_total_count"]) for r in summary] == [(2.0, 1)]
+
+
+def test_loading_a_file_again_keeps_its_rejects_once(spark, scratch):
+    wh = Warehouse(scratch)
+    rows = quake_version(spark, 1, 3).unionByName(quake_version(spark, 1, 4, key=None))
+    feed = dataclasses.replace(QUAKE_LOAD, read=lambda spark, path: rows)
+    for name in ("first", "first", "second"):
+        incremental_load(spark, name, wh, feed)
+    assert sorted(r["source"] for r in spark.read.parquet(wh.rejects).collect()) == ["first", "second"]
+    assert read_events(spark, wh, QUAKE_LOAD).count() == 1
