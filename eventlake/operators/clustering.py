@@ -1,57 +1,52 @@
 """K-means over positions, run as repeated DataFrame aggregations.
 
 The points are spread over all cores, checkpointed once (cutting their
-lineage) and kept in memory.  Each round is one pass over them that assigns
-every point to its nearest centre (ties to the lower centre number) and sums
-positions per centre.  Only the k centres, never the points, come back to the
-driver.
+lineage) and kept in memory.  Each round is one pass over them without a
+shuffle: every task assigns its points to their nearest centres (ties to the
+lower centre number) and returns one count and position sum per centre.  Only
+these sums, never the points, come back to the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nearest_center(x: Column, y: Column, centers: list[tuple[Column, Column]]) -> Column:
+def nearest_center(x: Column, y: Column, centers: list[tuple[float, float]]) -> Column:
     """Number of the nearest centre by Euclidean distance; ties go to the lower number.
 
     Each squared distance is computed once, into an array; the first
     position of its minimum is the answer.
     """
-    dist = F.array(*[(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centers])
+    dist = F.array(*[(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centers])
     return (F.array_position(dist, F.array_min(dist)) - 1).cast("int")
 
 
-def _beside(pts: DataFrame, centers: list[tuple[float, float]], name: str) -> tuple[DataFrame, list[tuple[Column, Column]]]:
-    """Points with the centres as columns of every row.
-
-    As constants they would change the text of the compiled code, which every
-    round would then compile and warm up anew; as one broadcast row they do not.
-    """
-    names = [f"{name}{axis}{j}" for j in range(len(centers)) for axis in "xy"]
-    row = pts.sparkSession.createDataFrame([tuple(v for c in centers for v in c)], ", ".join(f"{n} double" for n in names))
-    columns = [(F.col(f"{name}x{j}"), F.col(f"{name}y{j}")) for j in range(len(centers))]
-    return pts.join(F.broadcast(row)), columns
+def _center_sums(pts: DataFrame, centers: list[tuple[float, float]]) -> np.ndarray:
+    """Per centre: the number of its points and the sums of their x and y."""
+    places = np.array(centers)
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(places), 3))
+        for batch in batches:
+            x, y = batch["x"].to_numpy(), batch["y"].to_numpy()
+            nearest = ((x[:, None] - places[:, 0]) ** 2 + (y[:, None] - places[:, 1]) ** 2).argmin(axis=1)
+            for column, weights in enumerate((None, x, y)):
+                sums[:, column] += np.bincount(nearest, weights, len(places))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(places))), *map(pa.array, sums.T.copy())], ["c", "n", "sx", "sy"])
 
-def _round_stats(pts: DataFrame, centers: list[tuple[float, float]]) -> dict:
-    """Per centre the count and coordinate sums of its points.
-
-    The grouping key has at most k values, so the partial aggregate sends at
-    most k rows per task through the shuffle.
-    """
-    rows, columns = _beside(pts, centers, "c")
-    nearest = nearest_center(F.col("x"), F.col("y"), columns).alias("c")
-    sums = rows.select("x", "y", nearest).groupBy("c").agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"))
-    return {r["c"]: r for r in sums.collect()}
+    parts = pts.mapInArrow(run, "c long, n double, sx double, sy double").toArrow()
+    return np.stack([np.bincount(parts["c"].to_numpy(), parts[name].to_numpy(), len(places)) for name in ("n", "sx", "sy")], axis=1)
 
 
 def _same_assignment(pts: DataFrame, previous: list[tuple[float, float]], centers: list[tuple[float, float]]) -> bool:
-    rows, before = _beside(pts, previous, "p")
-    rows, now = _beside(rows, centers, "c")
     x, y = F.col("x"), F.col("y")
-    return rows.where(nearest_center(x, y, before) != nearest_center(x, y, now)).isEmpty()
+    return pts.where(nearest_center(x, y, previous) != nearest_center(x, y, centers)).isEmpty()
 
 
 def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int = 100) -> tuple[list[tuple[float, float]], list[int]]:
@@ -59,9 +54,9 @@ def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int =
 
     Returns the final centres and the number of points assigned to each.
     Stops when no assignment changes between rounds, or after ``max_rounds``.
-    A centre with no points stays where it is.
+    A centre with no points stays where it is.  Points without a position are ignored.
     """
-    pts = points.select(F.col(x_col).cast("double").alias("x"), F.col(y_col).cast("double").alias("y"))
+    pts = points.select(F.col(x_col).cast("double").alias("x"), F.col(y_col).cast("double").alias("y")).dropna()
     # Spread the points over all cores once; every round then reads them from memory.
     pts = pts.repartition(points.sparkSession.sparkContext.defaultParallelism).checkpoint().persist()
     try:
@@ -70,15 +65,12 @@ def kmeans(points: DataFrame, x_col: str, y_col: str, k: int, max_rounds: int =
         previous: list[tuple[float, float]] | None = None
         counts = [0] * len(centers)
         for _ in range(max_rounds if centers else 0):
-            stats = _round_stats(pts, centers)
-            last, counts = counts, [stats[j]["n"] if j in stats else 0 for j in range(len(centers))]
+            sums = _center_sums(pts, centers)
+            last, counts = counts, [int(n) for n in sums[:, 0]]
             # Unequal counts already show that some point changed its centre.
             if previous is not None and counts == last and _same_assignment(pts, previous, centers):
                 break
-            moved = [
-                (stats[j]["sx"] / stats[j]["n"], stats[j]["sy"] / stats[j]["n"]) if j in stats else centers[j]
-                for j in range(len(centers))
-            ]
+            moved = [(float(sx / n), float(sy / n)) if n else center for (n, sx, sy), center in zip(sums, centers)]
             previous, centers = centers, moved
         return centers, counts
     finally:
