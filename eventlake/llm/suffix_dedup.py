@@ -150,7 +150,7 @@ def _sorted_repeats(parts: list[bytes], rank: np.ndarray, first: np.ndarray) ->
     bounds = np.cumsum(sizes + 1) - sizes - 1
     letters = np.frombuffer(b"\0".join([*parts, b""]), np.uint8).astype(np.int64) + 2
     letters[bounds + sizes] = 1
-    order = np.array(suffix_array([*letters.tolist(), 0], 258))[1:]
+    order = suffix_array(np.append(letters, 0), 258)[1:]
     shared = permuted_common_prefixes(letters, order, LENGTH)
     group = np.cumsum(shared[order] < LENGTH)
     owner = np.searchsorted(bounds, order, "right") - 1
@@ -231,7 +231,7 @@ def _shard_repeats(stretches: DataFrame, shard_bytes: int) -> DataFrame:
     return stretches.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, f"id {kind}, start int, end int")
 
 
-def remove_repeats(docs: DataFrame, shard_bytes: int = 300_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, shard_bytes: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the bytes left).
 
     Every byte goes that lies in a string of 100 bytes which also starts earlier:

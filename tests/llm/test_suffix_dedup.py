@@ -53,7 +53,7 @@ def test_suffix_array_is_sorted():
     rng = random.Random(3)
     for letters, size in [(2, 1), (2, 50), (3, 400), (200, 300)]:
         text = [*(rng.randrange(1, letters) for _ in range(size)), 0]
-        order = suffix_array(text, letters)
+        order = suffix_array(np.array(text), letters).tolist()
         assert order == sorted(range(len(text)), key=lambda i: text[i:])
         shared = permuted_common_prefixes(np.array(text), np.array(order), 8)
         for a, b in zip(order, order[1:]):
