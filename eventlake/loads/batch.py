@@ -303,16 +303,17 @@ def merge_newest(
         refresh_noted(spark, wh, feed)
 
 
-def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
+def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad, refresh: bool = True) -> None:
     """Merge one landed file into the keyed event table (see :func:`merge_newest`).
 
     For a feed with versions the newest version wins; for a feed without,
-    the later file wins, so files must be merged in landing order.
+    the later file wins, so files must be merged in landing order.  Without
+    ``refresh`` no summary is kept.
     """
     rows = split_rejects(feed.read(spark, file_path), file_path, wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
     candidates(rows, feed).write.parquet(staging)
-    merge_newest(spark, spark.read.parquet(staging), wh, feed)
+    merge_newest(spark, spark.read.parquet(staging), wh, feed, refresh=refresh)
 
 
 def read_events(spark: SparkSession, wh: Warehouse, feed: FeedLoad) -> DataFrame:

@@ -46,7 +46,8 @@ def _land(spark, root, feed: FeedLoad, job: str):
     return run, landing, landing_order(table)
 
 
-def _each_file(spark, root, feed: FeedLoad, job: str, load, summary_by_day: bool = True) -> Warehouse:
+def load_each_file(spark, root, feed: FeedLoad, job: str, load, summary_by_day: bool = True) -> Warehouse:
+    """Land the feed's files and load them one by one, in landing order, into a fresh warehouse."""
     run, landing, order = _land(spark, root, feed, job)
     wh = Warehouse(f"{run}/warehouse", summary_by_day)
     for batch in order:
@@ -58,7 +59,7 @@ def _each_file(spark, root, feed: FeedLoad, job: str, load, summary_by_day: bool
 
 def quake_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the recurring load once per landed quake file; return the final summary."""
-    wh = _each_file(spark, root, QUAKE_LOAD, "quake_hourly_load", hourly_load, summary_by_day=False)
+    wh = load_each_file(spark, root, QUAKE_LOAD, "quake_hourly_load", hourly_load, summary_by_day=False)
     return read_summary(spark, wh, QUAKE_LOAD)
 
 
@@ -72,13 +73,13 @@ def quake_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def quake_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert-only load of every quake file in landing order; return the stored events."""
-    wh = _each_file(spark, root, QUAKE_LOAD, "quake_incremental_load", incremental_load)
+    wh = load_each_file(spark, root, QUAKE_LOAD, "quake_incremental_load", incremental_load)
     return read_events(spark, wh, QUAKE_LOAD)
 
 
 def quake_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every quake file so each event holds its newest version; return the table."""
-    wh = _each_file(spark, root, QUAKE_LOAD, "quake_upsert_latest", upsert_load)
+    wh = load_each_file(spark, root, QUAKE_LOAD, "quake_upsert_latest", upsert_load)
     return read_events(spark, wh, QUAKE_LOAD)
 
 
@@ -132,7 +133,7 @@ def crime_summary_partial_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the recurring load once per landed crime file; return the final summary."""
-    wh = _each_file(spark, root, CRIME_LOAD, "crime_hourly_load", hourly_load, summary_by_day=False)
+    wh = load_each_file(spark, root, CRIME_LOAD, "crime_hourly_load", hourly_load, summary_by_day=False)
     return read_summary(spark, wh, CRIME_LOAD)
 
 
@@ -146,13 +147,13 @@ def crime_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert-only load of every crime file in landing order; return the stored reports."""
-    wh = _each_file(spark, root, CRIME_LOAD, "crime_incremental_load", incremental_load)
+    wh = load_each_file(spark, root, CRIME_LOAD, "crime_incremental_load", incremental_load)
     return read_events(spark, wh, CRIME_LOAD)
 
 
 def crime_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every crime file so each report holds its latest landed content; return the table."""
-    wh = _each_file(spark, root, CRIME_LOAD, "crime_upsert_latest", upsert_load)
+    wh = load_each_file(spark, root, CRIME_LOAD, "crime_upsert_latest", upsert_load)
     return read_events(spark, wh, CRIME_LOAD)
 
 

@@ -16,7 +16,7 @@ from eventlake.session import new_run_folder
 from eventlake.sinks.files import CSV_TIMESTAMP_FORMAT, land_batches
 from eventlake.sources.feed_text import CRIME_TIME_FORMAT
 from eventlake.sources.tables import crime_reports, feed_batches, quake_events
-from eventlake.streaming import jobs
+from eventlake.streaming import jobs, revisions
 
 TIME_FORMATS = {"quake": CSV_TIMESTAMP_FORMAT, "crime": CRIME_TIME_FORMAT}
 
@@ -109,6 +109,16 @@ def quake_stream_last24h_by_city(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{wh.root}/last24h_by_city")
 
 
+def quake_stream_revision_changes(spark: SparkSession, root: str, least_change: float = 0.5) -> DataFrame:
+    """Quake revisions that change the magnitude by ``least_change`` or more, each once."""
+    run_dir = new_run_folder(spark, "quake_stream_revision_changes")
+    landing, state = f"{run_dir}/landing/quake", f"{run_dir}/state"
+    log = _landing_log(spark, root)
+    land_and_run(spark, root, QUAKE_LOAD, landing,
+                 lambda: revisions.revision_stream(spark, landing, state, log, f"{run_dir}/checkpoint", least_change))
+    return revisions.read_changes(spark, state)
+
+
 # --- what the streams must end with, stated over the landed tables ------------------------------
 
 _FIRST_FILE_EVENTS = """first_file AS (
@@ -152,3 +162,12 @@ bound AS (SELECT max(time) AS as_of FROM v)
 SELECT {CITY} AS city, count(*) AS events FROM newest, bound
 WHERE time > as_of - INTERVAL 24 HOUR AND time <= as_of GROUP BY 1"""
 
+MAGNITUDE_REVISIONS_SQL = """WITH r AS (
+  SELECT *, max(updated) OVER (PARTITION BY id ORDER BY landed_at, batch_id, updated, mag
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM quake_events WHERE id IS NOT NULL AND mag IS NOT NULL AND updated IS NOT NULL),
+v AS (SELECT *, lag(updated) OVER w AS previous_updated, lag(mag) OVER w AS previous_mag
+      FROM r WHERE newest_before IS NULL OR updated > newest_before
+      WINDOW w AS (PARTITION BY id ORDER BY updated)),
+c AS (SELECT *, round(CAST(mag AS DOUBLE) - CAST(previous_mag AS DOUBLE), 4) AS mag_change FROM v)
+SELECT id, updated, previous_updated, previous_mag, mag, mag_change, batch_id FROM c WHERE abs(mag_change) >= 0.5"""

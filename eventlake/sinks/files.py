@@ -34,21 +34,6 @@ CSV_READ = dict(LOSSLESS_CSV, nullValue="\u0000")
 PARTITION_COL = "event_date"
 
 
-def land_csv(df: DataFrame, root: str, batch, compression: str = "gzip") -> str:
-    """Write one landed batch as header CSV into its own folder and return that folder.
-
-    Each batch gets ``<root>/batch_id=<batch>``, so a later batch never
-    replaces an earlier one, and writing the same batch again replaces only
-    its own folder.  NULL is written as an empty field and '' as "".
-    """
-    folder = f"{root.rstrip('/')}/batch_id={batch}"
-    writer = df.write.mode("overwrite").options(**LOSSLESS_CSV)
-    if compression and compression != "none":
-        writer = writer.option("compression", compression)
-    writer.csv(folder)
-    return folder
-
-
 def land_batches(
     table: DataFrame,
     root: str,
@@ -109,9 +94,9 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(target)
 
 
-def overwrite_table(df: DataFrame, target: str, cluster_cols: Sequence[str] = ()) -> None:
-    """Replace a table with ``df``, clustered by ``cluster_cols``."""
-    cluster_rows(df, cluster_cols).write.mode("overwrite").parquet(target)
+def save_named_table(df: DataFrame, name: str, path: str, cluster_cols: Sequence[str] = ()) -> None:
+    """Replace the catalog table ``name`` with ``df``, clustered, its files under ``path``."""
+    cluster_rows(df, cluster_cols).write.mode("overwrite").option("path", path).saveAsTable(name)
 
 
 def overwrite_days(df: DataFrame, target: str, time_col: str, cluster_cols: Sequence[str] = ()) -> None:

@@ -9,6 +9,7 @@ CASES = [
     (st.crime_stream_hourly_counts, st.HOURLY_FIRST_LANDED_REPORTS_SQL),
     (st.quake_stream_watermarked_counts, st.HOURLY_RECORDS_WITHIN_LATENESS_SQL),
     (st.quake_stream_alerts, st.FIRST_STRONG_LANDINGS_SQL),
+    (st.quake_stream_revision_changes, st.MAGNITUDE_REVISIONS_SQL),
     (st.quake_stream_last24h_by_city, st.CITY_COUNTS_LAST_24H_OF_STREAM_SQL),
 ]
 
