@@ -120,25 +120,28 @@ def repeats_in_shard(stretches: list[bytes], rank: np.ndarray, first: np.ndarray
     """Repeats in the shard: the stretch each is in, and where it starts and ends there.
 
     Stretch i is from document ``rank[i]``, place ``first[i]``.  Parts without
-    a repeated string are left out, and of equal parts only the earliest is
-    sorted; the others are repeats as they are.
+    a repeated string are left out, and of equal parts only the earliest goes
+    on; the others are repeats as they are.  What then still shares a string
+    with another part, or holds one twice, is sorted.
     """
     owner, start, parts = _repeated_parts(stretches)
     places = list(zip(rank[owner].tolist(), (first[owner] + start).tolist()))
     earliest: dict[bytes, int] = {}
-    copies = []
+    copies: list[int] = []
     for i in sorted(range(len(parts)), key=places.__getitem__):
         # Stretches of one document overlap, so the same place may come up twice.
         if places[earliest.setdefault(parts[i], i)] != places[i]:
             copies.append(i)
     ends = start + np.array([len(p) for p in parts], np.int64)
     single = np.array(list(earliest.values()), np.int64)
-    if not len(single):
-        return owner, start, ends
-    inside, at = _sorted_repeats(list(earliest), rank[owner[single]], (first[owner] + start)[single])
-    at = at + start[single[inside]]
+    within, offset, contested = _repeated_parts(list(earliest)) if earliest else (single, single, [])
+    if not contested:
+        return owner[copies], start[copies], ends[copies]
+    source = single[within]
+    inside, at = _sorted_repeats(contested, rank[owner[source]], (first[owner] + start)[source] + offset)
+    at = at + offset[inside] + start[source[inside]]
     return (
-        np.concatenate((owner[copies], owner[single[inside]])),
+        np.concatenate((owner[copies], owner[source[inside]])),
         np.concatenate((start[copies], at)),
         np.concatenate((ends[copies], at + LENGTH)),
     )
