@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import types as T
 
 # The 22 columns of the earthquake feed, in file order, with their types.
@@ -80,30 +78,6 @@ def struct_of(fields) -> T.StructType:
 
 QUAKE_SCHEMA = struct_of(QUAKE_FIELDS)
 CRIME_SCHEMA = struct_of(CRIME_FIELDS)
-QUAKE_LANDED_SCHEMA = struct_of(QUAKE_FIELDS + LANDING_FIELDS)
-CRIME_LANDED_SCHEMA = struct_of(CRIME_FIELDS + LANDING_FIELDS)
 
 QUAKE_CITY_SCHEMA = struct_of(QUAKE_FIELDS + [("city", T.StringType())])
 QUAKE_ADDRESS_SCHEMA = struct_of(QUAKE_FIELDS + [(n, T.StringType()) for n in ADDRESS_FIELDS])
-CRIME_EVENT_SCHEMA = struct_of(CRIME_FIELDS + [("occurred_at", T.TimestampType())])
-
-
-@dataclass(frozen=True)
-class Feed:
-    """A feed's schema and the roles its columns play.
-
-    key: the record key; version: which of two landings of a key is newer;
-    event_time: the column days and hours are taken from; place: the column the
-    summary groups by.
-    """
-
-    name: str
-    schema: T.StructType
-    key: str
-    event_time: str
-    place: str
-    version: str
-
-
-QUAKE = Feed("quake", QUAKE_SCHEMA, key="id", event_time="time", place="city", version="updated")
-CRIME = Feed("crime", CRIME_SCHEMA, key="dr_no", event_time="occurred_at", place="area", version="date_rptd")
