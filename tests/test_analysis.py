@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.plans import analysis as an
+from eventlake.plans.sql_parts import NEWEST_EVENTS
 from tests.compare import duck_result
 from tests.test_quake import rank_ok
 
@@ -139,7 +140,7 @@ def test_aftershock_groups_match_brute_force(spark, root):
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in an.quake_aftershock_groups(spark, root).collect()}
     events = duck_result(
         root,
-        "WITH " + an.NEWEST_EVENTS_SQL_PART + " SELECT id, epoch_us(time) AS time, latitude, longitude FROM newest "
+        "WITH " + NEWEST_EVENTS + " SELECT id, epoch_us(time) AS time, latitude, longitude FROM newest "
         "WHERE lower(trim(type)) = 'earthquake'",
     )
     valid = events[events["latitude"].between(-90, 90) & events["longitude"].between(-180, 180)]
