@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 #: Elements that hold no text for a reader.
-HIDDEN = frozenset("script style template noscript head title textarea select option svg math iframe object".split())
+HIDDEN = frozenset("script style template noscript head title textarea select option svg iframe object".split())
+#: What a head can hold; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that start a block of their own; all others run on inside one.
 BLOCKS = frozenset(
     "html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption article section main aside "
@@ -62,7 +64,13 @@ class BlockReader(HTMLParser):
             if self._open[at][0] in HOLDERS:
                 return
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self._end_head()
         if tag in BLOCKS:
             self._finish_block()
             self._close_last(ENDED_BY.get(tag, ()) or ("p",))
@@ -84,6 +92,8 @@ class BlockReader(HTMLParser):
                 return self._close(at)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
             self._linked += len(data.strip()) if self._links else 0

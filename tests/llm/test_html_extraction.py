@@ -2,6 +2,7 @@ import numpy as np
 
 from eventlake.llm.html_extraction import _expected, default_field, extract_articles, main_text, read_labelled
 from eventlake.llm.labelled_pages import labelled_pages
+from eventlake.llm.page_blocks import read_blocks
 
 PAGE = (
     "<!DOCTYPE html><html><head><title>No</title><script>var t='</p>';</script></head><body><nav><ul><li><a href='/a'>Menu</a>"
@@ -18,6 +19,17 @@ def test_article_of_a_page(spark):
     assert texts[2] == texts[3] == "" and len(texts) == 6
 
 
+def test_head_without_end_tag():
+    for page in (PAGE.replace("</head>", ""), PAGE.replace("</head><body>", "")):
+        assert main_text(page, default_field()) == main_text(PAGE, default_field()) != ""
+    assert [block.text for block in read_blocks("<head><title>No</title>Plain words.")] == ["Plain words."]
+
+
+def test_formulas_are_text():
+    page = PAGE.replace("goes on.", "goes on with <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.")
+    assert main_text(page, default_field()).endswith("Second part goes on with x=2.")
+
+
 def test_held_out_pages_are_labelled_right():
     field, right, total = default_field(), 0, 0
     for page in labelled_pages(100, seed=99):
