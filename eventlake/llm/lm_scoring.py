@@ -3,8 +3,10 @@
 Spark counts words and word pairs.  A count is kept as its binary logarithm: an
 n-gram of level q is entered into the filter under each of the levels 1 to q,
 and asking level after level until one is missing gives its count back.  The
-filter has a fixed size, is built in segments by the tasks that hold the
-counts, and is memory-mapped by the tasks that score.
+filter grows with the corpus, is built in segments by the tasks that hold the
+counts, and is memory-mapped by the tasks that score.  Where it would outgrow an
+executor it holds the frequent n-grams only, and Spark joins the rest to the
+documents that ask for them.
 
 Pair probabilities are smoothed with word probabilities; how far to trust the
 pairs is fitted by leaving each training pair out of its own count.
@@ -26,6 +28,8 @@ from eventlake.llm.word_arrays import SPREAD, Words, mixed, read_words, text_sli
 #: Closes every text; no word is empty.
 END = b""
 PROBES = 3
+#: Weights of word probabilities to choose from.
+TRUSTS = 10.0 ** np.arange(0, 8.5, 0.5)
 
 
 def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +56,27 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
     return texts.mapInArrow(run, "gram long, count long")
 
 
+def count_pairs(texts: DataFrame, counts: DataFrame, frequent: Column) -> DataFrame:
+    """``gram`` and ``count`` of all word pairs, and ``word_count`` of the pair's second word.
+
+    ``counts`` are those of the words; the ones where ``frequent`` holds go to every task.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in text_slices(batches):
+            words = read_words((text.lower() for text in part), END)
+            hashes = words.hashes()
+            grams, first, times = np.unique(_pairs(words, hashes)[0], return_index=True, return_counts=True)
+            columns = [grams.view(np.int64), hashes[words.codes[first]].view(np.int64), times.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["gram", "word", "count"])
+
+    pairs = texts.mapInArrow(run, "gram long, word long, count long").groupBy("gram").agg(F.sum("count").alias("count"), F.first("word").alias("word"))
+    named = [F.col("gram").alias("word"), F.col("count").alias("word_count")]
+    common = F.broadcast(counts.where(frequent).select(*named))
+    rest = pairs.join(common, "word", "left_anti").join(counts.where(~frequent).select(*named), "word")
+    return stored(pairs.join(common, "word").unionByName(rest).select("gram", "count", "word_count"), "pair-counts")
+
+
 def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     return mixed(grams * SPREAD[probe] + np.uint64(level * PROBES + probe + 1)) & np.uint64(bits - 1)
 
@@ -59,9 +84,7 @@ def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
 def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarray:
     """The filter as one row of bytes per segment.
 
-    An n-gram belongs to the segment its hash names.  Entries go in by falling
-    count until half the bits of the segment are set, so that a corpus too
-    large for the filter loses its rarest n-grams rather than all precision.
+    An n-gram belongs to the segment its hash names.
     """
 
     def fill(bits: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
@@ -84,9 +107,8 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
                     if current >= 0:
                         yield out()
                     current, bits = int(one), np.zeros(segment_bits, bool)
-                if np.count_nonzero(bits) < segment_bits // 2:
-                    own = segment == one
-                    fill(bits, batch["gram"].to_numpy()[own].view(np.uint64), batch["count"].to_numpy()[own])
+                own = segment == one
+                fill(bits, batch["gram"].to_numpy()[own].view(np.uint64), batch["count"].to_numpy()[own])
         if current >= 0:
             yield out()
 
@@ -95,7 +117,7 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
         grams.repartition(segment)
         .groupBy(segment.alias("segment"), "gram")
         .agg(F.sum("count").alias("count"))
-        .sortWithinPartitions("segment", F.desc("count"))
+        .sortWithinPartitions("segment")
         .mapInArrow(run, "segment int, bits binary")
     )
     table = np.zeros((segments, segment_bits // 8), np.uint8)
@@ -104,8 +126,8 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
     return table
 
 
-def probe_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The count each n-gram was entered with, up to rounding; 0 if it is missing."""
+def probe_counts(table: np.ndarray, grams: np.ndarray, least: int = 1) -> np.ndarray:
+    """The count each n-gram was entered with, up to rounding; 0 if it is missing or below level ``least``."""
     segments, segment_bits = len(table), table.shape[1] * 8
     flat = table.reshape(-1)
     base = ((grams.view(np.int64) >> 40) % segments) * table.shape[1]
@@ -117,40 +139,63 @@ def probe_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
             asked = asked[flat[base[asked] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1]
         levels[asked] = level
         level += 1
+    levels[levels < least] = 0
     return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
 
 
 class FilterModel:
     """Smoothed probabilities of texts from the filter."""
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int, trust: float = 10.0):
-        self.words, self.pairs, self.total, self.distinct, self.trust = words, pairs, total, distinct, trust
+    def __init__(self, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int, trust: float = 10.0, least: int = 1):
+        self.words, self.pairs, self.total, self.distinct, self.trust, self.least = words, pairs, total, distinct, trust, least
 
     def _parts(self, words: Words, hashes: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
-        seen = probe_counts(self.words, hashes)
+        seen = probe_counts(self.words, hashes, self.least)
         grams, before = _pairs(words, hashes)
         single = (seen[words.codes] + 1) / (self.total + self.distinct + 1)
         starts = seen[words.codes[words.bounds[1] - 1]] if len(words.bounds) > 1 else 0.0
         context = np.where(before < 0, starts, seen[before])  # as many texts start as end
-        pair = np.minimum(probe_counts(self.pairs, grams), context)
+        pair = np.minimum(probe_counts(self.pairs, grams, self.least), context)
         return single, np.maximum(pair - left_out, 0), np.maximum(context - left_out, 0)
 
-    def log10(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The logarithm of each word's probability after the word before it."""
+    def log10(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each word's probability after the word before it, and whether the filter has the pair."""
         single, pair, context = self._parts(words, hashes)
-        return np.log10((pair + self.trust * single) / (context + self.trust))
+        return np.log10((pair + self.trust * single) / (context + self.trust)), pair > 0
 
     def fit_trust(self, words: Words) -> None:
         """Choose the weight of word probabilities under which training pairs, each left out once, are likeliest."""
         single, pair, context = self._parts(words, words.hashes(), left_out=1)
-        options = 10.0 ** np.arange(0, 8.5, 0.5)
-        self.trust = float(max(options, key=lambda t: np.log((pair + t * single) / (context + t)).sum()))
+        self.trust = float(max(TRUSTS, key=lambda t: np.log((pair + t * single) / (context + t)).sum()))
+
+
+def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    """The n-grams of the ``chosen`` tokens as one list per text."""
+    bounds = np.concatenate(([0], np.cumsum(np.add.reduceat(chosen, firsts, dtype=np.int64))))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
+
+
+def fit_trust_to_counts(counts: DataFrame, pairs: DataFrame, size: int) -> float:
+    """The weight that ``FilterModel.fit_trust`` would choose over the whole training text, from exact counts."""
+    context = counts.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t)))) for t in TRUSTS]).first()
+    pair = pairs.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t) / size) * (F.col("word_count") + 1))) for t in TRUSTS])
+    return float(TRUSTS[np.argmax(np.subtract(pair.first(), context))])
+
+
+def least_level(grams: DataFrame, most_bits: int, highest: int) -> tuple[int, int]:
+    """The lowest level (at most ``highest``) from which on the n-grams fit into ``most_bits``, and the entries they make."""
+    level = F.floor(F.log2("count")) + 1
+    sizes = {r["level"]: r["level"] * r["count"] for r in grams.groupBy(level.alias("level")).count().collect()}
+    least = 1
+    while least < highest and 2 * PROBES * sum(n for q, n in sizes.items() if q >= least) > most_bits:
+        least += 1
+    return least, sum(n for q, n in sizes.items() if q >= least)
 
 
 def score_documents(
     docs: DataFrame,
     training: Column,
-    filter_mb: int = 64,
+    filter_mb: float = 64,
     frequent_words: int = 1_000_000,
     fit_documents: int = 300,
     id_col: str = "doc_id",
@@ -165,8 +210,9 @@ def score_documents(
     ``n_known`` counts tokens that occur in training.  Repeated rows repeat
     their result.
 
-    The filter takes half a byte to a byte per training token, up to ``filter_mb`` (a
-    power of two).  Exact counts of words that make up at least
+    The filter takes half a byte to a byte per training token.  Beyond
+    ``filter_mb`` it holds only n-grams from some count on, and rarer ones are
+    joined to their counts, so that none is left out.  Exact counts of words that make up at least
     one in ``frequent_words`` of all tokens travel to the tasks (there cannot be
     more than that many); rarer words are joined to their counts.
     ``fit_documents`` training texts fit the smoothing.
@@ -181,15 +227,32 @@ def score_documents(
     known = frequent["gram"].to_numpy().view(np.uint64)
     by_gram = np.argsort(known)
 
-    segments = 64
-    bits = min(filter_mb * 2**23 // segments, max(2**13, 1 << (total * 4 // segments).bit_length()))
-    words = build_filter(counts, 8, bits)
-    pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
-    sample = docs.where(training).orderBy(F.xxhash64(id_col)).select(F.substring(text_col, 1, 20_000).alias("text")).limit(fit_documents)
-    model = FilterModel(words, pairs, total, distinct)
-    if examples := [(row["text"] or "").encode().lower() for row in sample.collect()]:
-        model.fit_trust(read_words(examples, END))
-    trust = model.trust
+    segments, room = 64, int(filter_mb * 2**23)
+    bits = max(2**13, 1 << (total * 4 // segments).bit_length())
+    least, rare_pairs = 1, None
+    if segments * bits <= room:
+        words = build_filter(counts, 8, bits)
+        pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
+        sample = docs.where(training).orderBy(F.xxhash64(id_col)).select(F.substring(text_col, 1, 20_000).alias("text")).limit(fit_documents)
+        model = FilterModel(words, pairs, total, distinct)
+        if examples := [(row["text"] or "").encode().lower() for row in sample.collect()]:
+            model.fit_trust(read_words(examples, END))
+        trust = model.trust
+    else:
+        all_pairs = count_pairs(learnt, counts, F.col("count") * frequent_words > total)
+        trust = fit_trust_to_counts(counts, all_pairs, total + distinct + 1)
+        # Words sent to the tasks are in the filter too, so the level stays below theirs.
+        grams = counts.select("count").unionAll(all_pairs.select("count"))
+        least, entries = least_level(grams, room, max(1, (total // frequent_words).bit_length()))
+        bits = min(2**20, max(2**13, 1 << (2 * PROBES * entries // segments).bit_length()))
+        held = F.col("count") >= 2 ** (least - 1)
+
+        def sized_filter(grams: DataFrame) -> np.ndarray:
+            entries = grams.agg(F.coalesce(F.sum(F.floor(F.log2("count")) + 1), F.lit(0))).first()[0]
+            return build_filter(grams, 1 + 2 * PROBES * entries // bits, bits)
+
+        words, pairs = sized_filter(counts.where(held)), sized_filter(all_pairs.where(held).select("gram", "count"))
+        rare_pairs = all_pairs.where(~held)
     arrays = share_arrays(
         spark,
         {
@@ -202,7 +265,7 @@ def score_documents(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = open_arrays(arrays)
-        model = FilterModel(data["words"], data["pairs"], total, distinct, trust)
+        model = FilterModel(data["words"], data["pairs"], total, distinct, trust, least)
         known, counts = data["known"], data["counts"]
         for rows, part in text_slices(batches):
             words = read_words((text.lower() for text in part), END)
@@ -212,36 +275,51 @@ def score_documents(
             gain = np.where(is_known, np.log10(counts[place] + 1.0) if len(known) else 0.0, 0.0)
             firsts = words.bounds[:-1]
             rare = ~is_known[words.codes]
-            rare_bounds = np.concatenate(([0], np.cumsum(np.add.reduceat(rare, firsts, dtype=np.int64))))
+            chances, has_pair = model.log10(words, hashes)
+            asked = ~has_pair & (least > 1)
             columns = [
                 rows["id"],
                 pa.array(np.diff(words.bounds)),
                 pa.array(np.add.reduceat(is_known[words.codes], firsts, dtype=np.int64)),
                 pa.array(np.add.reduceat(gain[words.codes], firsts)),
-                pa.array(np.add.reduceat(model.log10(words, hashes), firsts)),
-                pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), pa.array(hashes[words.codes[rare]].view(np.int64))),
+                pa.array(np.add.reduceat(chances, firsts)),
+                _lists(hashes[words.codes[rare]], rare, firsts),
+                _lists(_pairs(words, hashes)[0][asked] if least > 1 else hashes[:0], asked, firsts),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "gain", "score", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "gain", "score", "rare", "rare_pairs"])
 
     rows = docs.select(F.col(id_col).alias("id"), text)
     kind = rows.schema["id"].dataType.simpleString()
-    scored = stored(
-        rows.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, gain double, score double, rare array<long>"), "scores"
-    )
-    rare = (
-        scored.select("id", F.explode("rare").alias("gram"))
-        .groupBy("id", "gram")
-        .agg(F.count("*").alias("times"))
-        .join(counts.where(F.col("count") * frequent_words <= total), "gram")
-        .groupBy("id")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more_gain"))
+    figures = "n_tokens long, n_known long, gain double, score double, rare array<long>, rare_pairs array<long>"
+    scored = stored(rows.mapInArrow(run, f"id {kind}, {figures}"), "scores")
+
+    def joined(column: str, known: DataFrame, *sums: Column) -> DataFrame:
+        asked = scored.select("id", F.explode(column).alias("gram")).groupBy("id", "gram").agg(F.count("*").alias("times"))
+        return asked.join(known, "gram").groupBy(F.col("id").alias(f"{column}_id")).agg(*sums)
+
+    # What the score lacks for words and pairs that the filter does not hold; a word is a context as often as it is a token.
+    count, times = F.col("count"), F.col("times")
+    word_score = F.when(count < 2 ** (least - 1), F.log10(count + 1) - F.log10(1 + count / trust)).otherwise(0.0)
+    rare = joined(
+        "rare",
+        counts.where(count * frequent_words <= total),
+        F.sum("times").alias("more_known"),
+        F.sum(times * F.log10(count + 1)).alias("more_gain"),
+        F.sum(times * word_score).alias("word_score"),
     )
+    result = scored.join(rare, F.col("id") == F.col("rare_id"), "left")
+    score = F.col("score") + F.coalesce("word_score", F.lit(0.0))
+    if least > 1:
+        pair_score = F.log10(1 + count * float(total + distinct + 1) / (trust * (F.col("word_count") + 1)))
+        more = joined("rare_pairs", rare_pairs, F.sum(times * pair_score).alias("pair_score"))
+        result = result.join(more, F.col("id") == F.col("rare_pairs_id"), "left")
+        score += F.coalesce("pair_score", F.lit(0.0))
     smallest = F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return scored.join(rare.withColumnRenamed("id", "rare_id"), F.col("id") == F.col("rare_id"), "left").select(
+    return result.select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) - smallest).alias("base_score"),
-        "score",
+        score.alias("score"),
     )

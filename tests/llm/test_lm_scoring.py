@@ -45,6 +45,29 @@ def test_probes_give_counts_back(spark):
     assert np.mean(probe_counts(table, strangers) > 0) < 0.15
 
 
+def test_pairs_beyond_the_filter_are_not_lost(spark):
+    rng = random.Random(8)
+    chains = [f"a{i} b{i} c{i}" for i in range(2000)]
+    texts = [" ".join(rng.choices(chains, [1 / (i + 9) for i in range(2000)], k=rng.randrange(20, 80))) for _ in range(300)]
+    docs = documents(spark, texts)
+    rows = score_documents(docs, docs.doc_id % 7 != 2, filter_mb=1 / 1024, frequent_words=200).collect()
+    found = np.array([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
+
+    learnt = [tokens(text) for i, text in enumerate(texts) if i % 7 != 2]
+    words = Counter(t for text in learnt for t in text)
+    pairs = Counter(pair for text in learnt for pair in zip([b"", *text], text))
+    size = sum(words.values()) + len(words) + 1
+
+    def chance(before, word, trust, left_out=0):
+        single = (words[word] + 1) / size
+        return math.log10((pairs[before, word] - left_out + trust * single) / (words[before] - left_out + trust))
+
+    options = 10.0 ** np.arange(0, 8.5, 0.5)
+    trust = max(options, key=lambda t: sum(n * chance(*pair, t, 1) for pair, n in pairs.items()))
+    exact = np.array([sum(chance(*pair, trust) for pair in zip([b"", *tokens(text)], tokens(text))) for text in texts])
+    assert np.abs(found / exact - 1).max() < 0.03
+
+
 def test_no_training_rows_and_empty_table(spark):
     docs = documents(spark, ["a b", None])
     assert all(r.n_known == 0 for r in score_documents(docs, docs.doc_id < 0, filter_mb=1).collect())
