@@ -90,12 +90,15 @@ def scan_licenses(
     at least ``least_coverage``; ``start`` and ``end`` bound the matched span in
     code points.  The band is ``band`` words to each side, and narrower for short
     templates.  Case and punctuation do not matter.  A document may hold a
-    notice several times and gives a row for each; documents without one, NULL
+    notice several times and gives a row for each.  Where notices overlap only
+    the best match counts: the one with the most words matched, less the words
+    that only the template or only the document has.  Documents without one, NULL
     texts included, give none.  Repeated rows repeat their matches.
     """
     index = winnowed_index(templates)
     known = np.array(sorted(index), np.uint64)
     wanted = {name: text.encode().translate(WORDS_ONLY).split() for name, text in templates.items()}
+    ranks = {name: rank for rank, name in enumerate(templates)}
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
 
     def found_in(text: bytes, hits: list[tuple[int, int]]) -> Iterator[tuple[str, float, int, int]]:
@@ -105,19 +108,25 @@ def scan_licenses(
         for gram, at in hits:
             for name, place in index[gram]:
                 shifts[name].add(at - place)
+        matched = []
         for name, starts in shifts.items():
-            spans, last = set(), None
+            last = None
             reach = min(band, len(wanted[name]) // 4)
             for shift in sorted(starts):
                 if last is not None and shift - last <= reach // 2:
                     continue  # the band of the last alignment covers it
                 last = shift
                 matches, first, end = align(wanted[name], words, shift, reach)
-                if matches >= least_coverage * len(wanted[name]) and (first, end) not in spans:
-                    spans.add((first, end))
-                    start = len(text[: places[first].start()].decode("utf-8", "replace"))
-                    size = len(text[places[first].start() : places[end].end()].decode("utf-8", "replace"))
-                    yield name, matches / len(wanted[name]), start, start + size
+                if matches >= least_coverage * len(wanted[name]):
+                    misses = len(wanted[name]) + end + 1 - first - 2 * matches
+                    matched.append((misses - matches, ranks[name], first, end, name, matches / len(wanted[name])))
+        taken = bytearray(len(words))
+        for _, _, first, end, name, coverage in sorted(matched):
+            if taken.find(1, first, end + 1) < 0:
+                taken[first : end + 1] = b"\1" * (end + 1 - first)
+                start = len(text[: places[first].start()].decode("utf-8", "replace"))
+                size = len(text[places[first].start() : places[end].end()].decode("utf-8", "replace"))
+                yield name, coverage, start, start + size
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):

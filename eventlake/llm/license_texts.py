@@ -16,7 +16,63 @@ TEMPLATES = {
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+    "this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL",
+    "gpl-1.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License as published by the Free Software Foundation; either version 1, or (at your option) any later version.",
+    "gpl-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+    "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+    "later version.",
+    "lgpl-2.0": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+    "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) "
+    "any later version.",
+    "lgpl-2.1": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+    "option) any later version.",
+    "lgpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+    "any later version.",
+    "agpl-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+    "any later version.",
+    "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.",
+    "bsd-4-clause": "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted.",
+    "epl-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+    "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    "which is available at https://www.eclipse.org/legal/epl-2.0",
+    "cc0-1.0": "has waived all copyright and related or neighboring rights to",
+    "cc0-1.0-notice": "Licensed under CC0 1.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+    "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+    "commercial or non-commercial, and by any means.",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+    "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any "
+    "purpose, including commercial applications, and to alter it and redistribute it freely",
+    "bsl-1.0": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+    "transmit the Software, and to prepare derivative works of the Software",
+    "bsl-1.0-notice": "Distributed under the Boost Software License, Version 1.0.",
+}
+
+TEMPLATES |= {f"{name.lower()}-notice": f"Released under the {name} License." for name in ("BSD", "ISC", "zlib")}
+TEMPLATES |= {
+    f"{short}-{version}{'' if '.' in version else '.0'}-notice": f"This work is licensed under the GNU {name} License, version {version}."
+    for short, name, versions in (
+        ("gpl", "General Public", "2 1"),
+        ("lgpl", "Lesser General Public", "3 2.1"),
+        ("agpl", "Affero General Public", "3"),
+    )
+    for version in versions.split()
+}
+TEMPLATES |= {
+    f"cc-{kind.lower()}-{version}": f"Licensed under CC {kind} {version}."
+    for version in ("4.0", "3.0", "2.5", "2.0", "1.0")
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 }

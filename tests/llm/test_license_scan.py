@@ -20,5 +20,16 @@ def test_notices_and_changed_notices_are_found(spark):
     assert len(found[count + 5]) == 3
 
 
+def test_only_the_best_of_overlapping_notices_is_reported(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+        "by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    kinds = [("General Public", "2"), ("General Public", "3"), ("Lesser General Public", "2.1"), ("Affero General Public", "3")]
+    texts = [*(gnu.format(*kind) for kind in kinds), "Licensed under CC BY-SA 3.0.", "Released under the ISC License."]
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(documents(spark, texts)).collect())
+    assert found == list(enumerate(["gpl-2.0", "gpl-3.0", "lgpl-2.1", "agpl-3.0", "cc-by-sa-3.0", "isc-notice"]))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["a"]).limit(0)).count() == 0
