@@ -1,51 +1,51 @@
-"""Licence notices in documents, by winnowed fingerprints and banded alignment.
+"""Licence notices in documents, by an index of rare words and banded alignment.
 
-The templates are few: of each, the winnowed word-triple hashes go into an
-inverted index.  A document that holds one of these triples is a candidate where
-it does, and there the template is aligned with the document within a narrow
-band, which allows for words changed, added or left out.
+The templates are few: of each, so many of its rarest words go into an inverted
+index that no match can lack them all.  A document that holds one of these words
+is a candidate where it does, and there the template is aligned with the document
+within a narrow band, which allows for words changed, added or left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.license_texts import TEMPLATES
 from eventlake.llm.text import whole_text
-from eventlake.llm.word_arrays import SPREAD, mixed, read_words, text_slices
+from eventlake.llm.word_arrays import read_words, text_slices
 
-TRIPLE = 3
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Turns punctuation into spaces and A-Z into lower case.
 WORDS_ONLY = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
 
-def _triples(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all word triples, the text each is in, and the word it starts at."""
+def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the text each is in, and its place there."""
     words = read_words(text.translate(WORDS_ONLY) for text in texts)
-    one = words.hashes()[words.codes]
     owners = words.owners()
-    starts = np.flatnonzero(np.arange(len(one)) + TRIPLE <= words.bounds[owners + 1])
-    hashes = mixed(mixed(one[starts] * SPREAD[0] + one[starts + 1]) * SPREAD[2] + one[starts + 2])
-    return hashes, owners[starts], starts - words.bounds[owners[starts]]
+    return words.hashes()[words.codes], owners, np.arange(len(owners)) - words.bounds[owners]
 
 
-def winnowed_index(templates: dict[str, str], window: int = 4) -> dict[int, list[tuple[str, int]]]:
-    """Of each ``window`` neighbouring triples the one with the least hash: hash -> (template, word)."""
+def rare_word_index(templates: dict[str, list[bytes]], least_coverage: float) -> dict[int, list[tuple[str, int]]]:
+    """Hash of a word -> (template, place), for one place more of each template than a match may miss.
+
+    Words in few templates come first, and of these the long ones.
+    """
+    spread = Counter(word for words in templates.values() for word in set(words))
     index = defaultdict(list)
-    for name, text in templates.items():
-        hashes = _triples([text.encode()])[0]
-        span = max(1, min(window, len(hashes)))
-        chosen = {at + int(np.argmin(hashes[at : at + span])) for at in range(len(hashes) - span + 1)}
-        for at in sorted(chosen):
-            index[int(hashes[at])].append((name, at))
+    for name, words in templates.items():
+        missed = sum(matches >= least_coverage * len(words) for matches in range(len(words)))
+        rarest = sorted(range(len(words)), key=lambda at: (spread[words[at]], -len(words[at]), at))
+        for at in rarest[: missed + 1]:
+            index[xxhash.xxh64_intdigest(words[at])].append((name, at))
     return dict(index)
 
 
@@ -95,9 +95,10 @@ def scan_licenses(
     that only the template or only the document has.  Documents without one, NULL
     texts included, give none.  Repeated rows repeat their matches.
     """
-    index = winnowed_index(templates)
-    known = np.array(sorted(index), np.uint64)
     wanted = {name: text.encode().translate(WORDS_ONLY).split() for name, text in templates.items()}
+    index = rare_word_index(wanted, least_coverage)
+    known = np.array(sorted(index), np.uint64)
+    vocabulary = {name: frozenset(words) for name, words in wanted.items()}
     ranks = {name: rank for rank, name in enumerate(templates)}
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
 
@@ -105,8 +106,8 @@ def scan_licenses(
         places = list(WORD.finditer(text))
         words = [m.group().lower() for m in places]
         shifts = defaultdict(set)
-        for gram, at in hits:
-            for name, place in index[gram]:
+        for word, at in hits:
+            for name, place in index[word]:
                 shifts[name].add(at - place)
         matched = []
         for name, starts in shifts.items():
@@ -115,6 +116,9 @@ def scan_licenses(
             for shift in sorted(starts):
                 if last is not None and shift - last <= reach // 2:
                     continue  # the band of the last alignment covers it
+                near = words[max(0, shift - reach) : max(0, shift + len(wanted[name]) + reach)]
+                if sum(map(vocabulary[name].__contains__, near)) < least_coverage * len(wanted[name]):
+                    continue  # too few of its words are there to match
                 last = shift
                 matches, first, end = align(wanted[name], words, shift, reach)
                 if matches >= least_coverage * len(wanted[name]):
@@ -130,11 +134,11 @@ def scan_licenses(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            hashes, owners, at = _triples(texts)
+            hashes, owners, at = _word_hashes(texts)
             hit = np.flatnonzero(np.isin(hashes, known))
             hits = defaultdict(list)
-            for gram, owner, place in zip(hashes[hit].tolist(), owners[hit].tolist(), at[hit].tolist()):
-                hits[owner].append((gram, place))
+            for word, owner, place in zip(hashes[hit].tolist(), owners[hit].tolist(), at[hit].tolist()):
+                hits[owner].append((word, place))
             found = [(owner, *match) for owner, own in hits.items() for match in found_in(texts[owner], own)]
             owner, name, coverage, start, end = zip(*found) if found else ((),) * 5
             columns = [

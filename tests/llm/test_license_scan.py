@@ -1,3 +1,5 @@
+import re
+
 from eventlake.llm.license_scan import scan_licenses
 from eventlake.llm.license_texts import TEMPLATES
 from tests.llm.rows import documents
@@ -31,5 +33,19 @@ def test_only_the_best_of_overlapping_notices_is_reported(spark):
     assert found == list(enumerate(["gpl-2.0", "gpl-3.0", "lgpl-2.1", "agpl-3.0", "cc-by-sa-3.0", "isc-notice"]))
 
 
+def test_short_notices_with_any_word_changed_are_found(spark):
+    texts, names = ["Released under MIT License"], ["mit-notice"]
+    for name in ("mit-notice", "apache-2.0-notice", "cc-by-4.0", "cc-by-sa-4.0", "cc-by-nc-4.0"):
+        words = re.findall(r"\w+", TEMPLATES[name])
+        for at in range(len(words)):
+            texts.append(" ".join([*words[:at], "other", *words[at + 1 :]]))
+            names.append(name)
+    templates = {name: TEMPLATES[name] for name in names}
+    for name in templates:
+        own = [i for i, wanted in enumerate(names) if wanted == name]
+        found = scan_licenses(documents(spark, [texts[i] for i in own]), {name: templates[name]}).collect()
+        assert sorted(r.doc_id for r in found) == list(range(len(own)))
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, ["a"]).limit(0)).count() == 0
