@@ -163,10 +163,25 @@ class FilterModel:
         single, pair, context = self._parts(words, hashes)
         return np.log10((pair + self.trust * single) / (context + self.trust)), pair > 0
 
-    def fit_trust(self, words: Words) -> None:
-        """Choose the weight of word probabilities under which training pairs, each left out once, are likeliest."""
+    def likelihoods(self, words: Words) -> np.ndarray:
+        """The log-likelihood of training texts under each of ``TRUSTS``, every pair left out of its own count."""
         single, pair, context = self._parts(words, words.hashes(), left_out=1)
-        self.trust = float(max(TRUSTS, key=lambda t: np.log((pair + t * single) / (context + t)).sum()))
+        return np.array([np.log((pair + t * single) / (context + t)).sum() for t in TRUSTS])
+
+
+def fit_trust(texts: DataFrame, arrays: str, total: int, distinct: int) -> float:
+    """The weight of word probabilities under which all training texts are likeliest, by the filter in ``arrays``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data, sums = open_arrays(arrays), np.zeros(len(TRUSTS))
+        model = FilterModel(data["words"], data["pairs"], total, distinct)
+        for _, part in text_slices(batches):
+            sums += model.likelihoods(read_words((text.lower() for text in part), END))
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(TRUSTS)), pa.int32()), pa.array(sums)], ["option", "likelihood"])
+
+    best = texts.mapInArrow(run, "option int, likelihood double").groupBy("option").agg(F.sum("likelihood").alias("likelihood"))
+    first = best.orderBy(F.desc("likelihood"), "option").first()
+    return float(TRUSTS[first["option"]]) if first else 10.0
 
 
 def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
@@ -176,7 +191,7 @@ def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.List
 
 
 def fit_trust_to_counts(counts: DataFrame, pairs: DataFrame, size: int) -> float:
-    """The weight that ``FilterModel.fit_trust`` would choose over the whole training text, from exact counts."""
+    """The weight that ``fit_trust`` chooses, from exact counts instead of the texts."""
     context = counts.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t)))) for t in TRUSTS]).first()
     pair = pairs.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t) / size) * (F.col("word_count") + 1))) for t in TRUSTS])
     return float(TRUSTS[np.argmax(np.subtract(pair.first(), context))])
@@ -197,7 +212,6 @@ def score_documents(
     training: Column,
     filter_mb: float = 64,
     frequent_words: int = 1_000_000,
-    fit_documents: int = 300,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -215,7 +229,7 @@ def score_documents(
     joined to their counts, so that none is left out.  Exact counts of words that make up at least
     one in ``frequent_words`` of all tokens travel to the tasks (there cannot be
     more than that many); rarer words are joined to their counts.
-    ``fit_documents`` training texts fit the smoothing.
+    All training texts fit the smoothing.
     """
     spark = docs.sparkSession
     text = whole_text(text_col).alias("text")
@@ -229,15 +243,10 @@ def score_documents(
 
     segments, room = 64, int(filter_mb * 2**23)
     bits = max(2**13, 1 << (total * 4 // segments).bit_length())
-    least, rare_pairs = 1, None
+    least, rare_pairs, trust = 1, None, None
     if segments * bits <= room:
         words = build_filter(counts, 8, bits)
         pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
-        sample = docs.where(training).orderBy(F.xxhash64(id_col)).select(F.substring(text_col, 1, 20_000).alias("text")).limit(fit_documents)
-        model = FilterModel(words, pairs, total, distinct)
-        if examples := [(row["text"] or "").encode().lower() for row in sample.collect()]:
-            model.fit_trust(read_words(examples, END))
-        trust = model.trust
     else:
         all_pairs = count_pairs(learnt, counts, F.col("count") * frequent_words > total)
         trust = fit_trust_to_counts(counts, all_pairs, total + distinct + 1)
@@ -263,6 +272,9 @@ def score_documents(
         },
     )
 
+    if trust is None:
+        trust = fit_trust(learnt, arrays, total, distinct)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = open_arrays(arrays)
         model = FilterModel(data["words"], data["pairs"], total, distinct, trust, least)

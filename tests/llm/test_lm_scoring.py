@@ -68,6 +68,16 @@ def test_pairs_beyond_the_filter_are_not_lost(spark):
     assert np.abs(found / exact - 1).max() < 0.03
 
 
+def test_smoothing_is_fitted_on_whole_texts(spark):
+    rng = random.Random(3)
+    chains = [f"a{i} b{i} c{i}" for i in range(40)]
+    loose = [f"loose{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(loose, k=4000) + rng.choices(chains, k=3000)) for _ in range(10)]
+    docs = documents(spark, [*texts, " ".join(rng.choices(chains, k=300))])
+    row = score_documents(docs, docs.doc_id < 10).where("doc_id = 10").first()
+    assert row.score > 0.5 * row.base_score
+
+
 def test_no_training_rows_and_empty_table(spark):
     docs = documents(spark, ["a b", None])
     assert all(r.n_known == 0 for r in score_documents(docs, docs.doc_id < 0, filter_mb=1).collect())
