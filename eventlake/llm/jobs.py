@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.bpe import encode_documents
 from eventlake.llm.exact_dedup import exact_duplicates
+from eventlake.llm.filter_audit import audit_filters
 from eventlake.llm.html_extraction import extract_articles
 from eventlake.llm.language_id import fit_languages, identify_languages
 from eventlake.llm.license_scan import scan_licenses
@@ -22,6 +23,7 @@ from eventlake.llm.simhash import near_duplicates
 from eventlake.llm.source_mixing import mix_sources
 from eventlake.llm.suffix_dedup import remove_repeats
 from eventlake.llm.text import lower_ascii, whole_text
+from eventlake.llm.token_counts import count_tokens
 from eventlake.sources.tables import read_table
 
 
@@ -98,3 +100,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without long passages that occur earlier."""
     stripped = remove_repeats(read_table(spark, root, "documents"))
     return stripped.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and how many characters of it fit into ``limit`` tokens.
+
+    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(read_table(spark, root, "documents"), path, limit).drop("changes")
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, what each quality filter removes in every order in which the filters can run."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
