@@ -7,24 +7,25 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ["crime_reports", "quake_events", "feed_batches", "feed_lines", "places"]
-
 
 def duck_result(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(root):
+        table, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(root, file)}')")
     return con.sql(sql).df()
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if v is pd.NaT or v is pd.NA:
