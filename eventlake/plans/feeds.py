@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.loads.text_load import load_text
 from eventlake.session import new_run_folder
 from eventlake.sources import feed_text
 from eventlake.sources.csv import read_inferred_csv
 from eventlake.sources.tables import feed_batches, feed_lines
 from eventlake.sinks.files import land_text_files
+from eventlake.sinks.store import TableStore
 
 
 def feed_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +80,13 @@ SELECT f.batch_id, b.feed, coalesce(CASE b.feed
                       = {_names_list(feed_text.CRIME_NAMES)}
   END, false) AS header_ok
 FROM f LEFT JOIN feed_batches b USING (batch_id) LEFT JOIN h USING (batch_id)"""
+
+
+def landed_text_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load all landed text files into typed event tables; returns where each file's lines went.
+
+    Give ``store_root`` to keep the tables between runs: files that were loaded
+    before are then left alone.
+    """
+    store = TableStore(spark, store_root or new_run_folder(spark, "landed_text_load"))
+    return load_text(store, feed_lines(spark, root), feed_batches(spark, root))

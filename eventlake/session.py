@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -39,3 +39,9 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/eventlake-runs/{job}/{uuid.uuid4().hex}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, so that later steps read it from there."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
