@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.text import city_from_place
 from eventlake.operators.aggregates import daily_summary
@@ -20,14 +21,22 @@ from eventlake.sinks.files import CSV_TIMESTAMP_FORMAT
 from eventlake.sources.csv import read_incidents, read_typed_csv
 
 
-def _read_quake(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_typed_csv(spark, path, QUAKE_SCHEMA).select(*QUAKE_COLUMNS)
+# Files below a common folder carry their number in the folder name.
+FILE_NUMBER = T.StructType([T.StructField("batch_id", T.LongType())])
+
+
+def _read_quake(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+    number = FILE_NUMBER if base else None
+    rows = read_typed_csv(spark, path, QUAKE_SCHEMA, extra=number, base_path=base)
+    rows = rows.select(*QUAKE_COLUMNS, *(number or T.StructType()).names)
     return rows.withColumn("city", city_from_place(F.col("place")))
 
 
-def _read_crime(spark: SparkSession, path: str) -> DataFrame:
+def _read_crime(spark: SparkSession, path: str | list[str], base: str | None = None) -> DataFrame:
+    number = FILE_NUMBER if base else None
     # Files landed by this library carry ISO-8601 timestamps with offset.
-    return read_incidents(spark, path, time_format=CSV_TIMESTAMP_FORMAT).select(*CRIME_COLUMNS, "occurred_at")
+    rows = read_incidents(spark, path, time_format=CSV_TIMESTAMP_FORMAT, extra=number, base_path=base)
+    return rows.select(*CRIME_COLUMNS, "occurred_at", *(number or T.StructType()).names)
 
 
 def _quake_summary(rows: DataFrame) -> DataFrame:
@@ -46,7 +55,8 @@ class FeedLoad:
     columns; key: the record key; version: the column whose greater value
     makes a landing newer within a file (None when a file holds one content
     per key); event_time: the column days are taken from; place: the column
-    the summary and the file layout group by.
+    the summary and the file layout group by; read: typed rows of landed files,
+    with their batch_id if the folder above them is given.
     """
 
     name: str
@@ -56,7 +66,7 @@ class FeedLoad:
     version: str | None
     event_time: str
     place: str
-    read: Callable[[SparkSession, str], DataFrame]
+    read: Callable[..., DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
 
     @property

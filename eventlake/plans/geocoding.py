@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.loads.address_cache import Lookup, add_addresses
 from eventlake.operators.geocode import position_addresses, reverse_geocode
 from eventlake.operators.versions import newest_events
 from eventlake.plans.sql_parts import NEWEST_EVENTS, utc_trunc
 from eventlake.schemas import QUAKE_ADDRESS_SCHEMA, QUAKE_COLUMNS, QUAKE_SCHEMA
 from eventlake.session import new_run_folder
 from eventlake.sinks.files import append_table, land_batches
+from eventlake.sinks.store import TableStore
 from eventlake.sources.csv import read_typed_csv
 from eventlake.sources.tables import places, quake_events
 
@@ -22,7 +24,7 @@ def position_address_lookup(spark: SparkSession, root: str, max_km: float = MAX_
     return position_addresses(quake_events(spark, root), places(spark, root), "latitude", "longitude", max_km)
 
 
-def _haversine_sql(lat1, lon1, lat2, lon2):
+def haversine_sql(lat1, lon1, lat2, lon2):
     return (
         f"2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
         f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"
@@ -30,7 +32,7 @@ def _haversine_sql(lat1, lon1, lat2, lon2):
 
 
 def _nearest_sql(source: str) -> str:
-    d = _haversine_sql("CAST(p.latitude AS DOUBLE)", "CAST(p.longitude AS DOUBLE)", "g.lat", "g.lon")
+    d = haversine_sql("CAST(p.latitude AS DOUBLE)", "CAST(p.longitude AS DOUBLE)", "g.lat", "g.lon")
     return f"""pos AS (SELECT DISTINCT latitude, longitude FROM {source} WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 cand AS (SELECT p.latitude, p.longitude, g.place_id, {d} AS d
          FROM pos p, places g
@@ -91,3 +93,29 @@ ROWS_WITH_ADDRESS_SQL = f"""WITH {_nearest_sql('quake_events')}
 SELECT {', '.join('q.' + c for c in QUAKE_COLUMNS)}, coalesce(a.city, '') AS city, coalesce(a.state, '') AS state,
        coalesce(a.country, '') AS country, coalesce(a.country_code, '') AS country_code, coalesce(a.zipcode, '') AS zipcode
 FROM quake_events q LEFT JOIN addr a ON q.latitude = a.latitude AND q.longitude = a.longitude"""
+
+
+def quake_address_cache(
+    spark: SparkSession, root: str, lookup: Lookup | None = None, output: str = "quake_addresses",
+    store_root: str | None = None, max_km: float = MAX_KM,
+) -> DataFrame:
+    """Add addresses to all landed quake files, asking the lookup about each position once; returns a report per file.
+
+    The default lookup finds the nearest place within ``max_km``.  Give
+    ``store_root`` to keep answers and widened rows between runs.
+    """
+    def nearest(positions: DataFrame) -> DataFrame:
+        return position_addresses(positions, places(spark, root), "latitude", "longitude", max_km)
+
+    store = TableStore(spark, store_root or new_run_folder(spark, "quake_address_cache"))
+    rows = quake_events(spark, root).select(*QUAKE_COLUMNS, "batch_id", "landed_at")
+    return add_addresses(store, rows, lookup or nearest, output)
+
+
+POSITIONS_PER_FILE_SQL = f"""WITH {_nearest_sql('quake_events')},
+held AS (SELECT DISTINCT batch_id, landed_at, latitude, longitude FROM quake_events),
+ranked AS (SELECT *, latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AS valid,
+                  row_number() OVER (PARTITION BY latitude, longitude ORDER BY landed_at, batch_id) AS nth FROM held)
+SELECT r.batch_id, count(*) FILTER (valid) AS positions, count(*) FILTER (valid AND nth = 1) AS asked,
+       count(a.place_id) AS placed
+FROM ranked r LEFT JOIN addr a ON r.latitude = a.latitude AND r.longitude = a.longitude GROUP BY 1"""

@@ -41,7 +41,7 @@ def land_and_run(spark: SparkSession, root: str, feed: FeedLoad, landing: str, r
         groups = [[b] for b in wave] if one_file_per_landing else [wave]
         for group in groups:
             land_batches(table.where(F.col("batch_id").isin(group)), landing, feed.columns,
-                         timestamp_format=TIME_FORMATS[feed.name])
+                         timestamp_format=TIME_FORMATS[feed.name], part_rows=None)
         run()
 
 

@@ -29,7 +29,12 @@ LOSSLESS_CSV = {
 # On read, an unquoted empty field is NULL and a quoted empty field is ''.
 # The parser reports an unquoted empty field as the null marker, so the
 # marker must be a text that never occurs in data for '' to stay ''.
-CSV_READ = dict(LOSSLESS_CSV, nullValue="\u0000")
+# A quoted field may hold line breaks, so records are told apart by the parser and
+# each file is read by one task; files land in parts for that reason.
+CSV_READ = dict(LOSSLESS_CSV, nullValue="\u0000", multiLine="true")
+
+# Records in one part of a landed file.
+PART_ROWS = 1_000_000
 
 PARTITION_COL = "event_date"
 
@@ -40,17 +45,27 @@ def land_batches(
     columns: Sequence[str],
     compression: str = "gzip",
     timestamp_format: str = CSV_TIMESTAMP_FORMAT,
+    part_rows: int | None = PART_ROWS,
 ) -> str:
     """Land every batch of a feed table at once: one ``batch_id=<id>`` folder of
-    header CSV per batch, written in parallel, each batch by one task.
+    header CSV per batch, in parts of at most ``part_rows`` records.
+
+    Large batches are spread over several tasks.  With ``part_rows=None`` each
+    batch is one file, written by one task.
 
     Landing a batch again replaces only that batch's folder.  Returns
     ``root``; reading it back yields ``batch_id`` from the folder names.
     """
+    rows = table.select(*columns, "batch_id")
+    if part_rows is None:
+        rows = rows.repartition("batch_id")
+    else:
+        # Ranges hold equally many rows, so a large batch gets several of them.
+        spread = rows.withColumn("_spread", F.xxhash64(*columns))
+        rows = spread.repartitionByRange("batch_id", "_spread").drop("_spread")
     writer = (
-        table.select(*columns, "batch_id")
-        .repartition("batch_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
+        .option("maxRecordsPerFile", part_rows or 0)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .options(**LOSSLESS_CSV)
