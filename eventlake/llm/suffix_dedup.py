@@ -253,7 +253,9 @@ def remove_repeats(docs: DataFrame, shard_bytes: int = 300_000, id_col: str = "d
     in_order = same.orderBy("around", "id", "at")
     marks = stored(
         _anchor_rows(texts)
-        .withColumn("is_copy", F.coalesce(F.lag("around").over(in_order) == F.col("around"), F.lit(False)))
+        .withColumn("before", F.lag(F.struct("around", "id", "at")).over(in_order))
+        # A repeated row holds the same place once more, which is no copy.
+        .withColumn("is_copy", F.coalesce((F.col("before.around") == F.col("around")) & (F.struct("before.id", "before.at") != F.struct("id", "at")), F.lit(False)))
         .withColumn("contested", F.min("around").over(same) != F.max("around").over(same))
         .where("is_copy or contested")
         .select("id", "at", "gram", "is_copy"),

@@ -63,3 +63,11 @@ def test_suffix_array_is_sorted():
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(8)
+    texts = [made_up_words(rng, 200, 5000), made_up_words(rng, 200, 5000)]
+    docs = documents(spark, texts)
+    rows = remove_repeats(docs.union(docs)).collect()
+    assert len(rows) == 4 and all(r.n_removed == 0 for r in rows)
