@@ -11,12 +11,12 @@ windows; only its weights travel to the executors.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from eventlake.llm.text import whole_text
 #: Stands for "no byte" where a window is longer than what is left of the text.
 PAD = 256
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass

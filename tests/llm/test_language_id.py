@@ -17,7 +17,7 @@ def test_held_out_texts_are_recognised(spark):
     rng = random.Random(4)
     langs = [rng.choice(list(SYLLABLES)) for _ in range(500)]
     texts = [text_in(rng, lang, rng.randrange(5, 150)) for lang in langs]
-    texts[:5] = [None, "", "12 34 !!", "  ", text_in(rng, langs[4], 30_000).upper()]
+    texts[:5] = [None, "", "12 ½ ² !!", "  ", text_in(rng, langs[4], 30_000).upper()]
     labels = [None if i % 10 == 0 else lang for i, lang in enumerate(langs)]
     docs = documents(spark, texts, langs=labels)
     network = fit_languages(docs, usable=docs.doc_id % 3 != 0)
