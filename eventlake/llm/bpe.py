@@ -20,7 +20,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.shared_arrays import open_arrays, share_arrays
@@ -41,9 +41,13 @@ LATER_LETTERS = regex.compile(
     "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
     "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
+#: A space that no word follows.
+WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 #: A word up to this many bytes is merged in a plain list, a longer one over a heap.
 SHORT_WORD = 512
 LONGEST_LEXICON_WORD = 64
+#: Words up to so many bytes are merged together, each group as one array.
+GROUP_WIDTHS = (8, 16, 32)
 
 
 def split_words(text: str) -> list[str]:
@@ -57,7 +61,7 @@ def space_led_pieces(text: str) -> list[str]:
     """Cuts ``text`` before single spaces that a word follows; joined, the pieces are the text."""
     parts = text.split(" ")
     pieces = [parts[0], *[" " + part for part in parts[1:]]]
-    if any(len(p) < 2 or p[1].isspace() for p in pieces[1:]):
+    if WIDE_SPACE.search(text):
         # White space runs belong together.
         joined: list[str] = pieces[:1]
         for piece in pieces[1:]:
@@ -103,6 +107,70 @@ class ByteTokenizer:
         ids = [self.byte_ids[byte] for byte in word]
         return self._merge_short(ids) if len(ids) <= SHORT_WORD else self._merge_long(ids)
 
+    @cached_property
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of ids in order, the place of each in the merge list, and the id of the two together."""
+        keys = np.array(sorted(self.merges), np.int64)
+        ranks, joined = np.array([self.merges[key] for key in keys.tolist()]).reshape(-1, 2).T
+        return keys, ranks, joined
+
+    def _places(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per pair its place in the merge list (the list's length if it has none) and the joined id."""
+        keys, ranks, joined = self._pairs
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, ranks[at], len(keys)), joined[at]
+
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of many words, as :meth:`merge` gives them; short words take each step together."""
+        packed = [b""] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        shorter = 0
+        for width in GROUP_WIDTHS if self.merges else ():
+            group = np.flatnonzero((sizes > shorter) & (sizes <= width))
+            shorter = width
+            if len(group):
+                self._merge_group(group, [words[i] for i in group], width, packed)
+        for i in np.flatnonzero(sizes > shorter):
+            packed[i] = np.array(self.merge(words[i]), "<u4").tobytes()
+        return packed
+
+    def _merge_group(self, numbers: np.ndarray, words: list[bytes], width: int, packed: list[bytes]) -> None:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        held = np.arange(width + 1) < sizes[:, None]
+        ids = np.full(held.shape, -1)
+        ids[held] = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        never = len(self.merges)
+        ranks, joined = np.full((len(words), width), never), np.zeros((len(words), width), np.int64)
+        paired = held[:, 1:]
+        ranks[paired], joined[paired] = self._places(ids[:, :-1][paired], ids[:, 1:][paired])
+        while len(ids):
+            at = ranks.argmin(axis=1)
+            row = np.arange(len(ids))
+            going = ranks[row, at] < never
+            if not going.all():
+                done = ids[~going]
+                data = done[done >= 0].astype("<u4").tobytes()
+                ends = 4 * np.cumsum((done >= 0).sum(axis=1))
+                for number, start, end in zip(numbers[~going].tolist(), [0, *ends.tolist()], ends.tolist()):
+                    packed[number] = data[start:end]
+                numbers, ids, ranks, joined, at = (x[going] for x in (numbers, ids, ranks, joined, at))
+                row = np.arange(len(ids))
+                if not len(ids):
+                    break
+            # Each word joins the pair that comes first in the merge list and gets one id shorter.
+            ids[row, at] = joined[row, at]
+            columns = np.arange(ids.shape[1])
+            ids = ids[columns != at[:, None] + 1].reshape(len(ids), -1)
+            kept = columns[:-1] != at[:, None]
+            ranks, joined = (x[kept].reshape(len(ids), -1) for x in (ranks, joined))
+            for first in (at - 1, at):
+                near = np.flatnonzero((first >= 0) & (first < ranks.shape[1]))
+                left, right = ids[near, first[near]], ids[near, np.minimum(first[near] + 1, ids.shape[1] - 1)]
+                rank, both = self._places(left, right)
+                ranks[near, first[near]] = np.where(right >= 0, rank, never)
+                joined[near, first[near]] = both
+
     def _merge_short(self, ids: list[int]) -> list[int]:
         never = (len(self.merges), -1)
         get = self.merges.get
@@ -157,16 +225,16 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         self._merged: dict[str, bytes] = {}
 
-    def _merge_piece(self, piece: str) -> bytes:
-        ids = []
-        for word in split_words(piece):
-            packed = self._merged.get(word)
-            if packed is None:
-                packed = np.array(self.tokenizer.merge(word.encode("utf-8", "replace")), "<u4").tobytes()
-                if len(word) <= LONGEST_LEXICON_WORD:
-                    self._merged[word] = packed
-            ids.append(packed)
-        return b"".join(ids)
+    def _merge_pieces(self, pieces: list[str]) -> None:
+        """Remember the ids of pieces that the lexicon does not hold, merging each new word once."""
+        split = [split_words(piece) for piece in pieces]
+        new = list({word for words in split for word in words} - self._merged.keys())
+        self._merged.update(zip(new, self.tokenizer.merge_words([word.encode("utf-8", "replace") for word in new])))
+        for piece, words in zip(pieces, split):
+            self._known[piece] = b"".join(map(self._merged.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_LEXICON_WORD:
+                del self._merged[word]
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self._known) > self.remembered:
@@ -182,8 +250,12 @@ class TextEncoder:
             for at in np.flatnonzero(numbers >= 0):
                 number = numbers[at]
                 self._known[new[at]] = ids[starts[number] : starts[number + 1]].tobytes()
-        for piece in unseen:
-            self._known[piece] = self._merge_piece(piece)
+        self._merge_pieces(unseen)
+
+    def pieces(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of pieces without added tokens."""
+        self._learn(set(pieces))
+        return list(map(self._known.__getitem__, pieces))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids, packed as little-endian unsigned 32-bit integers."""
@@ -230,17 +302,15 @@ def count_pieces(docs: DataFrame, text_col: str = "text", flush: int = 300_000)
 
 
 def build_lexicon(docs: DataFrame, tokenizer: ByteTokenizer, words: int = 65_536, text_col: str = "text") -> dict[str, np.ndarray]:
-    """The transducer of the ``words`` most frequent pieces of ``docs``, with their ids as outputs."""
-    frequent = (
-        count_pieces(docs, text_col)
-        .where(F.octet_length("piece") <= LONGEST_LEXICON_WORD)
-        .orderBy(F.desc("count"), "piece")
-        .limit(words)
-        .select("piece")
-    )
+    """The transducer of up to ``words`` most frequent pieces of ``docs``, with their ids as outputs."""
+    counts = count_pieces(docs, text_col).where(F.octet_length("piece") <= LONGEST_LEXICON_WORD)
+    # How often a piece must occur follows from the number of pieces per count, which are few rows.
+    held = counts.groupBy("count").agg(F.count("*").alias("pieces"))
+    held = held.withColumn("so_far", F.sum("pieces").over(Window.orderBy(F.desc("count"))))
+    least = held.where(F.col("so_far") <= words).agg(F.min("count").alias("least"))
+    frequent = counts.join(F.broadcast(least), F.col("count") >= F.col("least")).select("piece")
     pieces = sorted((row["piece"].encode(), row["piece"]) for row in frequent.collect())
-    merging = TextEncoder(tokenizer, None)
-    outputs = [np.frombuffer(merging._merge_piece(piece), "<u4") for _, piece in pieces]
+    outputs = [np.frombuffer(ids, "<u4") for ids in TextEncoder(tokenizer, None).pieces([piece for _, piece in pieces])]
     return compile_words([encoded for encoded, _ in pieces]) | {
         "ids": np.concatenate([np.zeros(0, "<u4"), *outputs]),
         "starts": np.cumsum([0, *map(len, outputs)]),
