@@ -2,8 +2,10 @@
 
 Plain Parquet has no transactions, so every step is written to be repeatable
 instead: keyed appends anti-join the stored keys first, and summary days are
-rewritten whole with dynamic partition overwrite.  A load that dies half way
-is repaired by running it again.
+rewritten whole with dynamic partition overwrite.  A keyed load that dies half
+way is completed by running it again.  A backfill or a recurring load is not:
+they append rows as they are, so start a backfill anew in an empty folder.
+Tables kept in a ``TableStore`` can be repaired with ``loads.repair``.
 """
 
 from __future__ import annotations
