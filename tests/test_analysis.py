@@ -3,9 +3,11 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.operators.components import component_minimum
 from eventlake.plans import analysis as an
 from eventlake.plans.sql_parts import NEWEST_EVENTS
 from tests.compare import duck_result
@@ -151,6 +153,30 @@ def test_aftershock_groups_match_brute_force(spark, root):
     assert max(size for _, size in got.values()) > 1
 
 
+def made_up_events(spark, n, degrees, hours, lat=0.0, lon=179.9):
+    """Random events around one place, over the antimeridian by default."""
+    rng = np.random.default_rng(n)
+    lats = np.clip(lat + rng.uniform(-degrees, degrees, n), -90, 90)
+    lons = (lon + rng.uniform(-degrees, degrees, n) + 180) % 360 - 180
+    pdf = pd.DataFrame({"id": [f"e{i:05}" for i in range(n)], "latitude": lats, "longitude": lons})
+    pdf["time"] = (rng.uniform(-hours, hours, n) * 3.6e9).astype("int64")
+    return pdf, spark.createDataFrame(pdf).withColumn("time", F.timestamp_micros("time"))
+
+
+@pytest.mark.parametrize("lat,hours", [(0.0, 400), (89.0, 4000)])
+def test_cells_connect_the_same_events_as_all_pairs(spark, lat, hours):
+    pdf, events = made_up_events(spark, 600, 2.5, hours, lat)
+    found = {r["node"]: r["component"] for r in component_minimum(an.quake_links(events, 30.0, 48.0)).collect()}
+    expected = brute_groups(pdf)
+    assert {i: found.get(i, i) for i in pdf["id"]} == {i: group for i, (group, _) in expected.items()}
+    assert len({group for group, _ in expected.values()}) > 20
+
+
+def test_links_of_one_busy_place_grow_with_its_events(spark):
+    _, events = made_up_events(spark, 4000, 0.02, 40)
+    assert an.quake_links(events, 30.0, 48.0).count() < 4100
+
+
 def test_lookup_keeps_rows(spark, root):
     out = an.enrich_with_lookup(spark, root)
     assert out.count() == spark.read.parquet(f"{root}/quake_events.parquet").count()
