@@ -30,6 +30,8 @@ from eventlake.sinks.files import (
 
 # Keys of one landed file above which they are not broadcast to probe the store.
 KEY_BROADCAST_LIMIT = 5_000_000
+# Keys of one landed file up to which the scan of the store looks for each of them.
+KEY_LOOKUP_LIMIT = 20_000
 
 
 def holds_rows(spark: SparkSession, path: str) -> bool:
@@ -48,6 +50,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` is among ``keys`` (one row per key).
+
+    A small file's keys become a filter of the scan, which skips every row
+    group whose statistics or key filter rule them out.  More keys than
+    ``KEY_LOOKUP_LIMIT`` would meet most row groups anyway and are joined.
+    """
+    wanted = keys.select(key).limit(KEY_LOOKUP_LIMIT + 1).collect()
+    if len(wanted) <= KEY_LOOKUP_LIMIT:
+        return stored.where(F.col(key).isin([r[0] for r in wanted]))
+    return stored.join(broadcast_if_small(keys.select(key), keys.count(), KEY_BROADCAST_LIMIT), key, "left_semi")
+
+
 def event_day(feed: FeedLoad) -> Column:
     return F.to_date(F.col(feed.event_time))
 
@@ -141,8 +156,8 @@ def refresh_summary(spark: SparkSession, wh: Warehouse, feed: FeedLoad, days: Se
 def store_events(rows: DataFrame, wh: Warehouse, feed: FeedLoad) -> None:
     """Append rows to the day-partitioned and the flat event table."""
     rows = rows.select(*feed.stored)
-    append_partitioned(rows, wh.events, feed.event_time, [feed.place])
-    append_table(rows, wh.flat)
+    append_partitioned(rows, wh.events, feed.event_time, [feed.place], feed.key)
+    append_table(rows, wh.flat, key=feed.key)
 
 
 # --- L1: backfill ---------------------------------------------------------------------
@@ -158,9 +173,9 @@ def backfill(spark: SparkSession, landing: str, wh: Warehouse, feed: FeedLoad) -
         if holds_rows(spark, target):
             raise RuntimeError(f"backfill needs empty targets; {target} holds rows")
     rows = feed.read(spark, landing).select(*feed.stored)
-    append_partitioned(rows, wh.events, feed.event_time, [feed.place])
+    append_partitioned(rows, wh.events, feed.event_time, [feed.place], feed.key)
     stored = spark.read.parquet(wh.events).select(*feed.stored)
-    append_table(stored, wh.flat)
+    append_table(stored, wh.flat, key=feed.key)
     refresh_summary(spark, wh, feed)
 
 
@@ -203,19 +218,17 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, wh: Warehouse, feed:
     Each event table is anti-joined on its own, so a run that stopped after
     the first append is completed, not doubled, by running it again.
     """
-    keys = batch.select(feed.key)
-    n = batch.count()
     for target, write in ((wh.events, "partitioned"), (wh.flat, "flat")):
         stored = read_stored(spark, target)
         new = batch
         if stored is not None:
-            known = stored.select(feed.key).join(broadcast_if_small(keys, n, KEY_BROADCAST_LIMIT), feed.key, "left_semi")
+            known = rows_with_keys(stored, batch, feed.key).select(feed.key)
             new = batch.join(known, feed.key, "left_anti")
         new = new.select(*feed.stored)
         if write == "partitioned":
-            append_partitioned(new, target, feed.event_time, [feed.place])
+            append_partitioned(new, target, feed.event_time, [feed.place], feed.key)
         else:
-            append_table(new, target)
+            append_table(new, target, key=feed.key)
 
 
 def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
@@ -272,12 +285,11 @@ def merge_newest(
     if stored is None:
         if refresh:
             note_unrefreshed(spark, wh, set(touched_days(batch, feed)))
-        append_partitioned(batch.select(*feed.stored), wh.events, feed.event_time, [feed.place])
+        append_partitioned(batch.select(*feed.stored), wh.events, feed.event_time, [feed.place], feed.key)
         if refresh:
             refresh_noted(spark, wh, feed)
         return
-    keys = batch.select(feed.key)
-    old = stored.join(broadcast_if_small(keys, batch.count(), KEY_BROADCAST_LIMIT), feed.key, "left_semi")
+    old = rows_with_keys(stored, batch, feed.key)
     if newer_wins and feed.version is not None:
         # A merge that stopped half way can leave a key with its old and its new version.
         prev = old.groupBy(feed.key).agg(F.min(feed.version).alias("_prev"))
@@ -299,7 +311,7 @@ def merge_newest(
     kept = stored.where(_day_filter(days)).join(winners.select(feed.key), feed.key, "left_anti")
     kept.select(*feed.stored).unionByName(winners).write.parquet(f"{staging}/days")
     merged = spark.read.parquet(f"{staging}/days")
-    overwrite_days(merged, wh.events, feed.event_time, [feed.place])
+    overwrite_days(merged, wh.events, feed.event_time, [feed.place], feed.key)
     empty_days(wh.events, spark, set(days) - set(touched_days(merged, feed)))
     if refresh:
         refresh_noted(spark, wh, feed)

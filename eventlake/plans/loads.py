@@ -97,7 +97,7 @@ def partial_refresh(spark: SparkSession, root: str, feed: FeedLoad, job: str) ->
     table = _table(spark, root, feed)
     last = landing_order(table)[-1]
     rows = _stored_rows(table, feed)
-    append_partitioned(rows.select(*feed.stored), wh.events, feed.event_time, [feed.place])
+    append_partitioned(rows.select(*feed.stored), wh.events, feed.event_time, [feed.place], feed.key)
     write_summary(summary_rows(rows.where(F.col("batch_id") != last), feed), wh.summary, feed)
     days = [r[0] for r in rows.where(F.col("batch_id") == last).select(F.to_date(feed.event_time)).distinct().collect()]
     refresh_summary(spark, wh, feed, days)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 # CSV options that make a write and a later read give back the same rows:
@@ -38,6 +38,9 @@ PART_ROWS = 1_000_000
 
 PARTITION_COL = "event_date"
 
+# Share of foreign keys that a file's key filter lets through.
+KEY_FILTER_ERROR = 0.0001
+
 
 def land_batches(
     table: DataFrame,
@@ -93,20 +96,33 @@ def with_event_date(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COL, F.to_date(F.col(time_col)))
 
 
-def append_partitioned(df: DataFrame, target: str, time_col: str, cluster_cols: Sequence[str]) -> None:
-    """Append rows to a table partitioned by the UTC day of ``time_col``."""
-    dated = with_event_date(df, time_col)
-    (
-        cluster_rows(dated, cluster_cols, PARTITION_COL)
-        .write.mode("append")
-        .partitionBy(PARTITION_COL)
-        .parquet(target)
+def with_key_filter(writer: DataFrameWriter, key: str | None) -> DataFrameWriter:
+    """Store a Bloom filter of column ``key`` with every row group, sized to its keys.
+
+    A scan for given keys then skips the row groups that hold none of them.
+    """
+    if key is None:
+        return writer
+    return (
+        writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+        .option(f"parquet.bloom.filter.fpp#{key}", str(KEY_FILTER_ERROR))
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+        .option(f"parquet.bloom.filter.candidates.number#{key}", "12")
     )
 
 
-def append_table(df: DataFrame, target: str, fmt: str = "parquet") -> None:
-    """Append rows to a flat table; repeated rows stay."""
-    df.write.mode("append").format(fmt).save(target)
+def append_partitioned(
+    df: DataFrame, target: str, time_col: str, cluster_cols: Sequence[str], key: str | None = None
+) -> None:
+    """Append rows to a table partitioned by the UTC day of ``time_col``, findable by ``key``."""
+    dated = with_event_date(df, time_col)
+    writer = cluster_rows(dated, cluster_cols, PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL)
+    with_key_filter(writer, key).parquet(target)
+
+
+def append_table(df: DataFrame, target: str, fmt: str = "parquet", key: str | None = None) -> None:
+    """Append rows to a flat table, findable by ``key``; repeated rows stay."""
+    with_key_filter(df.write.mode("append").format(fmt), key).save(target)
 
 
 def save_named_table(df: DataFrame, name: str, path: str, cluster_cols: Sequence[str] = ()) -> None:
@@ -114,19 +130,21 @@ def save_named_table(df: DataFrame, name: str, path: str, cluster_cols: Sequence
     cluster_rows(df, cluster_cols).write.mode("overwrite").option("path", path).saveAsTable(name)
 
 
-def overwrite_days(df: DataFrame, target: str, time_col: str, cluster_cols: Sequence[str] = ()) -> None:
+def overwrite_days(
+    df: DataFrame, target: str, time_col: str, cluster_cols: Sequence[str] = (), key: str | None = None
+) -> None:
     """Replace only the day partitions present in ``df`` (NULL day included).
 
     Other days' files are left as they are.  An empty ``df`` changes nothing.
     """
     dated = with_event_date(df, time_col)
-    (
+    writer = (
         cluster_rows(dated, cluster_cols, PARTITION_COL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COL)
-        .parquet(target)
     )
+    with_key_filter(writer, key).parquet(target)
 
 
 def export_parquet(df: DataFrame, path: str) -> None:

@@ -4,11 +4,11 @@ import datetime as dt
 import pytest
 
 from eventlake.loads import batch as batch_loads
-from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary
+from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary, rows_with_keys
 from eventlake.loads.feeds import QUAKE_LOAD, Warehouse
 from eventlake.plans import loads as ld
 from eventlake.schemas import QUAKE_COLUMNS
-from eventlake.sinks.files import land_batches
+from eventlake.sinks.files import append_partitioned, land_batches
 from tests.compare import assert_same_rows, duck_result
 
 CASES = [
@@ -114,3 +114,29 @@ def test_loading_a_file_again_keeps_its_rejects_once(spark, scratch):
         incremental_load(spark, name, wh, feed)
     assert sorted(r["source"] for r in spark.read.parquet(wh.rejects).collect()) == ["first", "second"]
     assert read_events(spark, wh, QUAKE_LOAD).count() == 1
+
+
+def scanned_rows(df) -> int:
+    """Rows that the scans of ``df`` read from storage when it runs."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_small_file_skips_stored_rows_without_its_keys(spark, scratch):
+    ids = spark.range(40_000).selectExpr("sha2(cast(id as string), 256) id", "timestamp_seconds(86400 * (id % 20)) time", "'x' city")
+    append_partitioned(ids, scratch, "time", ["city"], "id")
+    stored = spark.read.parquet(scratch)
+    wanted = spark.range(100).where("id % 20 < 3").selectExpr("sha2(cast(id as string), 256) id")
+    found = rows_with_keys(stored, wanted, "id")
+    assert scanned_rows(found) <= 10_000
+    assert sorted(r.id for r in found.collect()) == sorted(r.id for r in wanted.collect())
+    assert scanned_rows(stored.where("id IS NOT NULL")) == 40_000
+
+
+def test_many_keys_are_joined(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batch_loads, "KEY_LOOKUP_LIMIT", 5)
+    stored = spark.range(100).selectExpr("cast(id as string) id")
+    assert rows_with_keys(stored, stored.where("id < 20"), "id").count() == 20
+    assert rows_with_keys(stored, stored.limit(0), "id").count() == 0
