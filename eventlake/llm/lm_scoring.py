@@ -3,9 +3,9 @@
 Spark counts words and word pairs.  A count is kept as its binary logarithm: an
 n-gram of level q is entered into the filter under each of the levels 1 to q,
 and asking level after level until one is missing gives its count back.  The
-filter grows with the corpus, is built in segments by the tasks that hold the
-counts, and is memory-mapped by the tasks that score.  Where it would outgrow an
-executor it holds the frequent n-grams only, and Spark joins the rest to the
+filter is built in segments by the tasks that hold the counts, and is memory-mapped
+by the tasks that score.  It has a size limit: where all n-grams would exceed it,
+it holds those from some level on, and Spark joins the rest, rounded alike, to the
 documents that ask for them.
 
 Pair probabilities are smoothed with word probabilities; how far to trust the
@@ -27,7 +27,11 @@ from eventlake.llm.word_arrays import SPREAD, Words, mixed, read_words, text_sli
 
 #: Closes every text; no word is empty.
 END = b""
-PROBES = 3
+PROBES = 4
+#: Room in the filter for each n-gram and level; with it one in 40 strangers passes for known.
+ENTRY_BITS = 8
+#: Text that a task counts at once.
+SLICE_BYTES = 16_000_000
 #: Weights of word probabilities to choose from.
 TRUSTS = 10.0 ** np.arange(0, 8.5, 0.5)
 
@@ -40,41 +44,53 @@ def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(left * SPREAD[0] + hashes[words.codes]), before
 
 
-def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """``gram`` (64-bit hash) and ``count`` of words or word pairs, as far as a task can add them up itself."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``gram`` (64-bit hash) and ``count`` of the words, as far as a task can add them up itself."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batches):
+        for _, part in text_slices(batches, SLICE_BYTES):
             words = read_words((text.lower() for text in part), END)
-            hashes = words.hashes()
-            if order == 1:
-                grams, counts = hashes, np.bincount(words.codes, minlength=len(hashes))
-            else:
-                grams, counts = np.unique(_pairs(words, hashes)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "count"])
+            counts = np.bincount(words.codes, minlength=len(words.distinct)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes().view(np.int64)), pa.array(counts)], ["gram", "count"])
 
     return texts.mapInArrow(run, "gram long, count long")
 
 
-def count_pairs(texts: DataFrame, counts: DataFrame, frequent: Column) -> DataFrame:
+def known_counts(data: dict[str, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The exact count of each frequent word, 0 for other words."""
+    known, counts = data["known"], data["counts"]
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[place] == hashes, counts[place], 0)
+
+
+def count_pairs(texts: DataFrame, counts: DataFrame, frequent: str) -> DataFrame:
     """``gram`` and ``count`` of all word pairs, and ``word_count`` of the pair's second word.
 
-    ``counts`` are those of the words; the ones where ``frequent`` holds go to every task.
+    ``counts`` are those of all words, ``frequent`` names the shared arrays with
+    those of frequent ones.  Only pairs that end in another word carry its hash
+    and are joined to its count.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in text_slices(batches):
+        data = open_arrays(frequent)
+        for _, part in text_slices(batches, SLICE_BYTES):
             words = read_words((text.lower() for text in part), END)
             hashes = words.hashes()
             grams, first, times = np.unique(_pairs(words, hashes)[0], return_index=True, return_counts=True)
-            columns = [grams.view(np.int64), hashes[words.codes[first]].view(np.int64), times.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["gram", "word", "count"])
+            last = words.codes[first]
+            word_counts = known_counts(data, hashes)[last]
+            word = np.where(word_counts > 0, np.uint64(0), hashes[last])
+            columns = [grams.view(np.int64), word.view(np.int64), word_counts, times.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["gram", "word", "word_count", "count"])
 
-    pairs = texts.mapInArrow(run, "gram long, word long, count long").groupBy("gram").agg(F.sum("count").alias("count"), F.first("word").alias("word"))
-    named = [F.col("gram").alias("word"), F.col("count").alias("word_count")]
-    common = F.broadcast(counts.where(frequent).select(*named))
-    rest = pairs.join(common, "word", "left_anti").join(counts.where(~frequent).select(*named), "word")
-    return stored(pairs.join(common, "word").unionByName(rest).select("gram", "count", "word_count"), "pair-counts")
+    found = texts.mapInArrow(run, "gram long, word long, word_count long, count long")
+    same = [F.max(column).alias(column) for column in ("word", "word_count")]
+    pairs = stored(found.groupBy("gram").agg(F.sum("count").alias("count"), *same), "pair-counts")
+    rare = pairs.where("word_count = 0").drop("word_count")
+    words = counts.select(F.col("gram").alias("word"), F.col("count").alias("word_count"))
+    return pairs.where("word_count > 0").drop("word").unionByName(rare.join(words, "word").drop("word"))
 
 
 def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
@@ -82,7 +98,7 @@ def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
 
 
 def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarray:
-    """The filter as one row of bytes per segment.
+    """The filter of ``grams`` (one row each) as one row of bytes per segment.
 
     An n-gram belongs to the segment its hash names.
     """
@@ -112,14 +128,9 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
         if current >= 0:
             yield out()
 
-    segment = F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int")
-    filled = (
-        grams.repartition(segment)
-        .groupBy(segment.alias("segment"), "gram")
-        .agg(F.sum("count").alias("count"))
-        .sortWithinPartitions("segment")
-        .mapInArrow(run, "segment int, bits binary")
-    )
+    segment = F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int").alias("segment")
+    placed = grams.select(segment, "gram", "count").repartition("segment").sortWithinPartitions("segment")
+    filled = placed.mapInArrow(run, "segment int, bits binary")
     table = np.zeros((segments, segment_bits // 8), np.uint8)
     for row in filled.toLocalIterator():
         table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
@@ -127,7 +138,7 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
 
 
 def probe_counts(table: np.ndarray, grams: np.ndarray, least: int = 1) -> np.ndarray:
-    """The count each n-gram was entered with, up to rounding; 0 if it is missing or below level ``least``."""
+    """The middle of the counts with each n-gram's level; 0 if it is missing or below level ``least``."""
     segments, segment_bits = len(table), table.shape[1] * 8
     flat = table.reshape(-1)
     base = ((grams.view(np.int64) >> 40) % segments) * table.shape[1]
@@ -140,7 +151,7 @@ def probe_counts(table: np.ndarray, grams: np.ndarray, least: int = 1) -> np.nda
         levels[asked] = level
         level += 1
     levels[levels < least] = 0
-    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
+    return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
 
 
 class FilterModel:
@@ -149,40 +160,16 @@ class FilterModel:
     def __init__(self, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int, trust: float = 10.0, least: int = 1):
         self.words, self.pairs, self.total, self.distinct, self.trust, self.least = words, pairs, total, distinct, trust, least
 
-    def _parts(self, words: Words, hashes: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
+    def log10(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm of each word's probability after the word before it, and whether the filter has the pair."""
         seen = probe_counts(self.words, hashes, self.least)
         grams, before = _pairs(words, hashes)
         single = (seen[words.codes] + 1) / (self.total + self.distinct + 1)
         starts = seen[words.codes[words.bounds[1] - 1]] if len(words.bounds) > 1 else 0.0
         context = np.where(before < 0, starts, seen[before])  # as many texts start as end
         pair = np.minimum(probe_counts(self.pairs, grams, self.least), context)
-        return single, np.maximum(pair - left_out, 0), np.maximum(context - left_out, 0)
-
-    def log10(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logarithm of each word's probability after the word before it, and whether the filter has the pair."""
-        single, pair, context = self._parts(words, hashes)
         return np.log10((pair + self.trust * single) / (context + self.trust)), pair > 0
 
-    def likelihoods(self, words: Words) -> np.ndarray:
-        """The log-likelihood of training texts under each of ``TRUSTS``, every pair left out of its own count."""
-        single, pair, context = self._parts(words, words.hashes(), left_out=1)
-        return np.array([np.log((pair + t * single) / (context + t)).sum() for t in TRUSTS])
-
-
-def fit_trust(texts: DataFrame, arrays: str, total: int, distinct: int) -> float:
-    """The weight of word probabilities under which all training texts are likeliest, by the filter in ``arrays``."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, sums = open_arrays(arrays), np.zeros(len(TRUSTS))
-        model = FilterModel(data["words"], data["pairs"], total, distinct)
-        for _, part in text_slices(batches):
-            sums += model.likelihoods(read_words((text.lower() for text in part), END))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(TRUSTS)), pa.int32()), pa.array(sums)], ["option", "likelihood"])
-
-    best = texts.mapInArrow(run, "option int, likelihood double").groupBy("option").agg(F.sum("likelihood").alias("likelihood"))
-    first = best.orderBy(F.desc("likelihood"), "option").first()
-    return float(TRUSTS[first["option"]]) if first else 10.0
-
 
 def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
     """The n-grams of the ``chosen`` tokens as one list per text."""
@@ -190,11 +177,19 @@ def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
 
 
-def fit_trust_to_counts(counts: DataFrame, pairs: DataFrame, size: int) -> float:
-    """The weight that ``fit_trust`` chooses, from exact counts instead of the texts."""
-    context = counts.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t)))) for t in TRUSTS]).first()
-    pair = pairs.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t) / size) * (F.col("word_count") + 1))) for t in TRUSTS])
-    return float(TRUSTS[np.argmax(np.subtract(pair.first(), context))])
+def rounded(count: Column) -> Column:
+    """A count as the filter gives it back."""
+    return 1.5 * F.pow(F.lit(2.0), F.floor(F.log2(count))) - 0.5
+
+
+def fit_trust(counts: DataFrame, pairs: DataFrame, size: int) -> float:
+    """The weight of word probabilities under which all training texts are likeliest, every pair left out of its own count."""
+    count, times = F.col("count"), F.col("count") * F.col("n")
+    alike = counts.groupBy("count").agg(F.count("*").alias("n"))
+    context = alike.agg(*[F.sum(times * F.log(count - 1 + F.lit(float(t)))) for t in TRUSTS]).first()
+    alike = pairs.groupBy("count", "word_count").agg(F.count("*").alias("n"))
+    pair = alike.agg(*[F.sum(times * F.log(count - 1 + F.lit(float(t) / size) * (F.col("word_count") + 1))) for t in TRUSTS]).first()
+    return float(TRUSTS[np.argmax(np.subtract(pair, context))]) if pair[0] is not None else 10.0
 
 
 def least_level(grams: DataFrame, most_bits: int, highest: int) -> tuple[int, int]:
@@ -202,7 +197,7 @@ def least_level(grams: DataFrame, most_bits: int, highest: int) -> tuple[int, in
     level = F.floor(F.log2("count")) + 1
     sizes = {r["level"]: r["level"] * r["count"] for r in grams.groupBy(level.alias("level")).count().collect()}
     least = 1
-    while least < highest and 2 * PROBES * sum(n for q, n in sizes.items() if q >= least) > most_bits:
+    while least < highest and ENTRY_BITS * sum(n for q, n in sizes.items() if q >= least) > most_bits:
         least += 1
     return least, sum(n for q, n in sizes.items() if q >= least)
 
@@ -224,67 +219,47 @@ def score_documents(
     ``n_known`` counts tokens that occur in training.  Repeated rows repeat
     their result.
 
-    The filter takes half a byte to a byte per training token.  Beyond
-    ``filter_mb`` it holds only n-grams from some count on, and rarer ones are
-    joined to their counts, so that none is left out.  Exact counts of words that make up at least
-    one in ``frequent_words`` of all tokens travel to the tasks (there cannot be
-    more than that many); rarer words are joined to their counts.
-    All training texts fit the smoothing.
+    The filter takes about ``filter_mb`` at most.  N-grams too rare for it are
+    joined to their counts, so that none is left out, whatever the limit.  Exact
+    counts of words that make up at least one in ``frequent_words`` of all tokens
+    travel to the tasks (there cannot be more than that many); rarer words are
+    joined to their counts.  All training texts fit the smoothing.
     """
     spark = docs.sparkSession
     text = whole_text(text_col).alias("text")
     learnt = docs.where(training).select(text)
-    counts = stored(count_grams(learnt, 1).groupBy("gram").agg(F.sum("count").alias("count")), "word-counts")
+    counts = stored(count_words(learnt).groupBy("gram").agg(F.sum("count").alias("count")), "word-counts")
     sums = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     total, distinct = sums["total"], sums["distinct"]
     frequent = counts.where(F.col("count") * frequent_words > total).toArrow()
     known = frequent["gram"].to_numpy().view(np.uint64)
     by_gram = np.argsort(known)
 
-    segments, room = 64, int(filter_mb * 2**23)
-    bits = max(2**13, 1 << (total * 4 // segments).bit_length())
-    least, rare_pairs, trust = 1, None, None
-    if segments * bits <= room:
-        words = build_filter(counts, 8, bits)
-        pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
-    else:
-        all_pairs = count_pairs(learnt, counts, F.col("count") * frequent_words > total)
-        trust = fit_trust_to_counts(counts, all_pairs, total + distinct + 1)
-        # Words sent to the tasks are in the filter too, so the level stays below theirs.
-        grams = counts.select("count").unionAll(all_pairs.select("count"))
-        least, entries = least_level(grams, room, max(1, (total // frequent_words).bit_length()))
-        bits = min(2**20, max(2**13, 1 << (2 * PROBES * entries // segments).bit_length()))
-        held = F.col("count") >= 2 ** (least - 1)
-
-        def sized_filter(grams: DataFrame) -> np.ndarray:
-            entries = grams.agg(F.coalesce(F.sum(F.floor(F.log2("count")) + 1), F.lit(0))).first()[0]
-            return build_filter(grams, 1 + 2 * PROBES * entries // bits, bits)
-
-        words, pairs = sized_filter(counts.where(held)), sized_filter(all_pairs.where(held).select("gram", "count"))
-        rare_pairs = all_pairs.where(~held)
-    arrays = share_arrays(
-        spark,
-        {
-            "words": words,
-            "pairs": pairs,
-            "known": known[by_gram],
-            "counts": frequent["count"].to_numpy()[by_gram],
-        },
-    )
+    words_file = share_arrays(spark, {"known": known[by_gram], "counts": frequent["count"].to_numpy()[by_gram]})
+
+    all_pairs = count_pairs(learnt, counts, words_file)
+    trust = fit_trust(counts, all_pairs, total + distinct + 1)
+    # Words sent to the tasks are in the filter too, so the level stays below theirs.
+    grams = counts.select("count").unionAll(all_pairs.select("count"))
+    least, entries = least_level(grams, int(filter_mb * 2**23), max(1, (total // frequent_words).bit_length()))
+    bits = min(2**20, max(2**13, 1 << (ENTRY_BITS * entries // 64).bit_length()))
+    held = F.col("count") >= 2 ** (least - 1)
+
+    def sized_filter(grams: DataFrame) -> np.ndarray:
+        entries = grams.agg(F.coalesce(F.sum(F.floor(F.log2("count")) + 1), F.lit(0))).first()[0]
+        return build_filter(grams, 1 + ENTRY_BITS * entries // bits, bits)
 
-    if trust is None:
-        trust = fit_trust(learnt, arrays, total, distinct)
+    filters = {"words": sized_filter(counts.where(held)), "pairs": sized_filter(all_pairs.where(held).select("gram", "count"))}
+    filter_file, rare_pairs = share_arrays(spark, filters), all_pairs.where(~held)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = open_arrays(arrays)
+        data, frequent = open_arrays(filter_file), open_arrays(words_file)
         model = FilterModel(data["words"], data["pairs"], total, distinct, trust, least)
-        known, counts = data["known"], data["counts"]
         for rows, part in text_slices(batches):
             words = read_words((text.lower() for text in part), END)
             hashes = words.hashes()
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            is_known = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            gain = np.where(is_known, np.log10(counts[place] + 1.0) if len(known) else 0.0, 0.0)
+            exact = known_counts(frequent, hashes)
+            is_known, gain = exact > 0, np.log10(exact + 1.0)
             firsts = words.bounds[:-1]
             rare = ~is_known[words.codes]
             chances, has_pair = model.log10(words, hashes)
@@ -306,24 +281,24 @@ def score_documents(
     scored = stored(rows.mapInArrow(run, f"id {kind}, {figures}"), "scores")
 
     def joined(column: str, known: DataFrame, *sums: Column) -> DataFrame:
-        asked = scored.select("id", F.explode(column).alias("gram")).groupBy("id", "gram").agg(F.count("*").alias("times"))
+        asked = scored.select("id", F.explode(column).alias("gram"))
         return asked.join(known, "gram").groupBy(F.col("id").alias(f"{column}_id")).agg(*sums)
 
     # What the score lacks for words and pairs that the filter does not hold; a word is a context as often as it is a token.
-    count, times = F.col("count"), F.col("times")
-    word_score = F.when(count < 2 ** (least - 1), F.log10(count + 1) - F.log10(1 + count / trust)).otherwise(0.0)
+    count = F.col("count")
+    word_score = F.when(count < 2 ** (least - 1), F.log10(rounded(count) + 1) - F.log10(1 + rounded(count) / trust)).otherwise(0.0)
     rare = joined(
         "rare",
         counts.where(count * frequent_words <= total),
-        F.sum("times").alias("more_known"),
-        F.sum(times * F.log10(count + 1)).alias("more_gain"),
-        F.sum(times * word_score).alias("word_score"),
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(count + 1)).alias("more_gain"),
+        F.sum(word_score).alias("word_score"),
     )
     result = scored.join(rare, F.col("id") == F.col("rare_id"), "left")
     score = F.col("score") + F.coalesce("word_score", F.lit(0.0))
     if least > 1:
-        pair_score = F.log10(1 + count * float(total + distinct + 1) / (trust * (F.col("word_count") + 1)))
-        more = joined("rare_pairs", rare_pairs, F.sum(times * pair_score).alias("pair_score"))
+        pair_score = F.log10(1 + rounded(count) * float(total + distinct + 1) / (trust * (rounded(F.col("word_count")) + 1)))
+        more = joined("rare_pairs", rare_pairs, F.sum(pair_score).alias("pair_score"))
         result = result.join(more, F.col("id") == F.col("rare_pairs_id"), "left")
         score += F.coalesce("pair_score", F.lit(0.0))
     smallest = F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
