@@ -27,8 +27,8 @@ from eventlake.llm.word_arrays import SPREAD, Words, mixed, read_words, text_sli
 
 #: Closes every text; no word is empty.
 END = b""
-PROBES = 4
-#: Room in the filter for each n-gram and level; with it one in 40 strangers passes for known.
+PROBES = 3
+#: Room in the filter for each n-gram and level; with it at most one in 30 strangers passes for known.
 ENTRY_BITS = 8
 #: Text that a task counts at once.
 SLICE_BYTES = 16_000_000
