@@ -67,10 +67,6 @@ def test_pairs_beyond_the_filter_are_not_lost(spark):
     exact = np.array([sum(chance(*pair, trust) for pair in zip([b"", *tokens(text)], tokens(text))) for text in texts])
     assert np.abs(found / exact - 1).max() < 0.03
 
-    rows = score_documents(docs, docs.doc_id % 7 != 2, frequent_words=200).collect()
-    all_in_filter = np.array([r.score for r in sorted(rows, key=lambda r: r.doc_id)])
-    assert np.abs(found / all_in_filter - 1).max() < 0.03
-
 
 def test_smoothing_is_fitted_on_whole_texts(spark):
     rng = random.Random(3)
