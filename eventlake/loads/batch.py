@@ -10,7 +10,6 @@ Tables kept in a ``TableStore`` can be repaired with ``loads.repair``.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -20,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from eventlake.loads.feeds import FeedLoad, Warehouse
 from eventlake.operators.sizing import broadcast_if_small
-from eventlake.operators.versions import latest_by
+from eventlake.operators.versions import earliest_by, latest_by
 from eventlake.sinks.files import (
     PARTITION_COL,
     append_partitioned,
@@ -193,23 +192,49 @@ def hourly_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLo
 
 # --- L2: keyed, repeatable loads --------------------------------------------------------------
 
-def split_rejects(rows: DataFrame, source: str, wh: Warehouse, feed: FeedLoad) -> DataFrame:
+def split_rejects(rows: DataFrame, wh: Warehouse, feed: FeedLoad) -> DataFrame:
     """Write NULL-key rows to the rejects table; return the others.
 
     Each ``source`` (a landed file or a micro-batch) has its own part of the
     table, so loading it again replaces its rejects instead of repeating them.
     """
-    part = hashlib.sha256(source.encode()).hexdigest()[:16]
-    rejected = rows.where(F.col(feed.key).isNull()).withColumn("source", F.lit(source))
-    rejected.write.mode("overwrite").parquet(f"{wh.rejects}/part=p{part}")
+    rejected = rows.where(F.col(feed.key).isNull()).select(*feed.stored, "source")
+    # Without any reject the table still has its columns.
+    rejected.limit(0).write.mode("overwrite").parquet(f"{wh.rejects}/part=none")
+    part = F.concat(F.lit("p"), F.substring(F.sha2("source", 256), 1, 16))
+    (
+        rejected.withColumn("part", part)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(wh.rejects)
+    )
     return rows.where(F.col(feed.key).isNotNull())
 
 
-def candidates(rows: DataFrame, feed: FeedLoad) -> DataFrame:
-    """One row per key of a file: its newest version, or its one content."""
-    if feed.version is None:
-        return rows.dropDuplicates([feed.key])
-    return latest_by(rows, feed.key, [feed.version], feed.stored)
+def read_landed(spark: SparkSession, files: str | Sequence[str], feed: FeedLoad) -> DataFrame:
+    """Typed rows of one landed file or of several, with their ``source`` and its place ``turn`` in the landing order.
+
+    Several files are given in landing order and lie in ``batch_id=...`` folders below a common one.
+    """
+    if isinstance(files, str):
+        return feed.read(spark, files).withColumns({"source": F.lit(files), "turn": F.lit(0)})
+    base = files[0].rpartition("/")[0]
+    turns = [(int(file.rpartition("=")[2]), file, turn) for turn, file in enumerate(files)]
+    order = spark.createDataFrame(turns, "batch_id long, source string, turn int")
+    return feed.read(spark, list(files), base).join(F.broadcast(order), "batch_id").drop("batch_id")
+
+
+def first_landed(rows: DataFrame, feed: FeedLoad) -> DataFrame:
+    """One row per key: from the first file that holds it, its newest version there."""
+    order = ["turn"] if feed.version is None else ["turn", "_newest_first"]
+    newest_first = F.lit(0) if feed.version is None else -F.unix_micros(F.col(feed.version))
+    return earliest_by(rows.withColumn("_newest_first", newest_first), feed.key, order, feed.stored)
+
+
+def last_landed(rows: DataFrame, feed: FeedLoad) -> DataFrame:
+    """One row per key: its newest version, or without versions its content in the last file that holds it."""
+    return latest_by(rows, feed.key, ["turn"] if feed.version is None else [feed.version, "turn"], feed.stored)
 
 
 def insert_new_keys(spark: SparkSession, batch: DataFrame, wh: Warehouse, feed: FeedLoad) -> None:
@@ -231,16 +256,18 @@ def insert_new_keys(spark: SparkSession, batch: DataFrame, wh: Warehouse, feed:
             append_table(new, target, key=feed.key)
 
 
-def incremental_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad) -> None:
-    """Append only the keys not stored yet; loading the same file again changes nothing.
+def incremental_load(spark: SparkSession, files: str | Sequence[str], wh: Warehouse, feed: FeedLoad) -> None:
+    """Append only the keys not stored yet; loading the same files again changes nothing.
 
+    ``files`` is one landed file, or all that landed since the last load, in
+    landing order; the tables are then as if they had been loaded one by one.
     The summary days are taken from the incoming rows before known keys are
     dropped, so a rerun after a crash between append and refresh still
     repairs the summary.
     """
-    rows = split_rejects(feed.read(spark, file_path), file_path, wh, feed)
+    rows = split_rejects(read_landed(spark, files, feed), wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
-    candidates(rows, feed).write.parquet(staging)
+    first_landed(rows, feed).write.parquet(staging)
     batch = spark.read.parquet(staging)
     days = touched_days(batch, feed)
     insert_new_keys(spark, batch, wh, feed)
@@ -317,16 +344,19 @@ def merge_newest(
         refresh_noted(spark, wh, feed)
 
 
-def upsert_load(spark: SparkSession, file_path: str, wh: Warehouse, feed: FeedLoad, refresh: bool = True) -> None:
-    """Merge one landed file into the keyed event table (see :func:`merge_newest`).
+def upsert_load(
+    spark: SparkSession, files: str | Sequence[str], wh: Warehouse, feed: FeedLoad, refresh: bool = True
+) -> None:
+    """Merge landed files into the keyed event table (see :func:`merge_newest`).
 
-    For a feed with versions the newest version wins; for a feed without,
-    the later file wins, so files must be merged in landing order.  Without
-    ``refresh`` no summary is kept.
+    ``files`` is one landed file, or all that landed since the last merge, in
+    landing order.  For a feed with versions the newest version wins; for a
+    feed without, the later file wins, so files must be merged in landing
+    order.  Without ``refresh`` no summary is kept.
     """
-    rows = split_rejects(feed.read(spark, file_path), file_path, wh, feed)
+    rows = split_rejects(read_landed(spark, files, feed), wh, feed)
     staging = f"{wh.root}/_staging/{uuid.uuid4().hex}"
-    candidates(rows, feed).write.parquet(staging)
+    last_landed(rows, feed).write.parquet(staging)
     merge_newest(spark, spark.read.parquet(staging), wh, feed, refresh=refresh)
 
 

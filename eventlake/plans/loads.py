@@ -1,5 +1,5 @@
-"""Load jobs: each lands the feed's files, runs a load over them in landing
-order into a fresh warehouse folder, and returns the resulting table."""
+"""Load jobs: each lands the feed's files, loads them in landing order into a
+fresh warehouse folder, and returns the resulting table."""
 
 from __future__ import annotations
 
@@ -55,6 +55,24 @@ def load_each_file(spark, root, feed: FeedLoad, job: str, load, summary_by_day:
     return wh
 
 
+def in_waves(order: list, count: int = 2) -> list[list]:
+    """Landed files in ``count`` runs of consecutive ones."""
+    size = max(1, -(-len(order) // count))
+    return [order[i:i + size] for i in range(0, len(order), size)]
+
+
+def load_in_waves(spark, root, feed: FeedLoad, job: str, load) -> Warehouse:
+    """Land the feed's files and load them in landing order; each load takes the files landed since the one before.
+
+    The first load meets an empty warehouse and the second a filled one.
+    """
+    run, landing, order = _land(spark, root, feed, job)
+    wh = Warehouse(f"{run}/warehouse")
+    for wave in in_waves(order):
+        load(spark, [f"{landing}/batch_id={batch}" for batch in wave], wh, feed)
+    return wh
+
+
 # --- quake ----------------------------------------------------------------------------
 
 def quake_hourly_load(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +165,7 @@ def crime_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert-only load of every crime file in landing order; return the stored reports."""
-    wh = load_each_file(spark, root, CRIME_LOAD, "crime_incremental_load", incremental_load)
+    wh = load_in_waves(spark, root, CRIME_LOAD, "crime_incremental_load", incremental_load)
     return read_events(spark, wh, CRIME_LOAD)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.loads.batch import read_summary
 from eventlake.loads.feeds import CRIME_LOAD, QUAKE_LOAD, FeedLoad, Warehouse
-from eventlake.plans.loads import landing_order
+from eventlake.plans.loads import in_waves, landing_order
 from eventlake.plans.sql_parts import CITY, OCCURRED_AT, utc_trunc
 from eventlake.plans.quake import _summary_sql
 from eventlake.session import new_run_folder
@@ -25,11 +25,6 @@ def _table(spark, root, feed: FeedLoad) -> DataFrame:
     return quake_events(spark, root) if feed.name == "quake" else crime_reports(spark, root)
 
 
-def _waves(order: list, count: int = 2) -> list[list]:
-    size = max(1, -(-len(order) // count))
-    return [order[i:i + size] for i in range(0, len(order), size)]
-
-
 def land_and_run(spark: SparkSession, root: str, feed: FeedLoad, landing: str, run, one_file_per_landing: bool = False) -> None:
     """Land the feed's files in landing order in two waves, calling ``run()`` after each.
 
@@ -37,7 +32,7 @@ def land_and_run(spark: SparkSession, root: str, feed: FeedLoad, landing: str, r
     file times follow landing order for a source that takes files by time.
     """
     table = _table(spark, root, feed)
-    for wave in _waves(landing_order(table)):
+    for wave in in_waves(landing_order(table)):
         groups = [[b] for b in wave] if one_file_per_landing else [wave]
         for group in groups:
             land_batches(table.where(F.col("batch_id").isin(group)), landing, feed.columns,

@@ -1,10 +1,12 @@
 import dataclasses
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from eventlake.loads import batch as batch_loads
-from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary, rows_with_keys
+from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary, rows_with_keys, upsert_load
 from eventlake.loads.feeds import QUAKE_LOAD, Warehouse
 from eventlake.plans import loads as ld
 from eventlake.schemas import QUAKE_COLUMNS
@@ -116,6 +118,18 @@ def test_loading_a_file_again_keeps_its_rejects_once(spark, scratch):
     assert read_events(spark, wh, QUAKE_LOAD).count() == 1
 
 
+@pytest.mark.parametrize("load,held", [(incremental_load, {"a": 1.0, "b": 1.0}), (upsert_load, {"a": 3.0, "b": 2.0})])
+def test_files_loaded_together_end_as_if_loaded_in_landing_order(spark, scratch, load, held):
+    """Made-up files; the second one landed first."""
+    rows = [(2, 1, "a"), (1, 3, "a"), (1, 1, "b"), (1, 1, None), (3, 2, "b")]
+    table = reduce(DataFrame.unionByName, [quake_version(spark, v, 3, key).selectExpr("*", f"{file} batch_id") for file, v, key in rows])
+    landing = land_batches(table, f"{scratch}/landing", QUAKE_COLUMNS)
+    wh = Warehouse(f"{scratch}/wh")
+    load(spark, [f"{landing}/batch_id={file}" for file in (2, 1, 3)], wh, QUAKE_LOAD)
+    assert {r.id: r.mag for r in read_events(spark, wh, QUAKE_LOAD).collect()} == held
+    assert [r["source"] for r in spark.read.parquet(wh.rejects).collect()] == [f"{landing}/batch_id=1"]
+
+
 def scanned_rows(df) -> int:
     """Rows that the scans of ``df`` read from storage when it runs."""
     plan = df._jdf.queryExecution().executedPlan()
