@@ -171,7 +171,7 @@ def crime_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 def crime_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every crime file so each report holds its latest landed content; return the table."""
-    wh = load_each_file(spark, root, CRIME_LOAD, "crime_upsert_latest", upsert_load)
+    wh = load_in_waves(spark, root, CRIME_LOAD, "crime_upsert_latest", upsert_load)
     return read_events(spark, wh, CRIME_LOAD)
 
 
