@@ -25,18 +25,12 @@ def _table(spark, root, feed: FeedLoad) -> DataFrame:
     return quake_events(spark, root) if feed.name == "quake" else crime_reports(spark, root)
 
 
-def land_and_run(spark: SparkSession, root: str, feed: FeedLoad, landing: str, run, one_file_per_landing: bool = False) -> None:
-    """Land the feed's files in landing order in two waves, calling ``run()`` after each.
-
-    With ``one_file_per_landing`` every file is landed by its own write, so
-    file times follow landing order for a source that takes files by time.
-    """
+def land_and_run(spark: SparkSession, root: str, feed: FeedLoad, landing: str, run) -> None:
+    """Land the feed's files in landing order in two waves, calling ``run()`` after each."""
     table = _table(spark, root, feed)
     for wave in in_waves(landing_order(table)):
-        groups = [[b] for b in wave] if one_file_per_landing else [wave]
-        for group in groups:
-            land_batches(table.where(F.col("batch_id").isin(group)), landing, feed.columns,
-                         timestamp_format=TIME_FORMATS[feed.name], part_rows=None)
+        land_batches(table.where(F.col("batch_id").isin(wave)), landing, feed.columns,
+                     timestamp_format=TIME_FORMATS[feed.name], part_rows=None)
         run()
 
 
@@ -65,13 +59,13 @@ def crime_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crime_stream_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct reports per hour of occurrence, counted by a stateful stream."""
+    """Distinct reports per hour of occurrence, counted by a stream that remembers the reports it has seen."""
     run_dir = new_run_folder(spark, "crime_stream_hourly_counts")
-    landing, output = f"{run_dir}/landing/crime", f"{run_dir}/hourly_counts"
+    landing, state = f"{run_dir}/landing/crime", f"{run_dir}/state"
+    log = _landing_log(spark, root)
     land_and_run(spark, root, CRIME_LOAD, landing,
-                 lambda: jobs.hourly_distinct_counts(spark, landing, output, f"{run_dir}/checkpoint"),
-                 one_file_per_landing=True)
-    return spark.read.parquet(output)
+                 lambda: jobs.hourly_distinct_counts(spark, landing, state, log, f"{run_dir}/checkpoint"))
+    return jobs.read_hourly_counts(spark, state)
 
 
 def quake_stream_watermarked_counts(spark: SparkSession, root: str, lateness_hours: int = 48) -> DataFrame:

@@ -1,6 +1,11 @@
 import pytest
 
 from eventlake.plans import streams as st
+from eventlake.schemas import CRIME_COLUMNS
+from eventlake.sinks.files import land_batches
+from eventlake.sources.feed_text import CRIME_TIME_FORMAT
+from eventlake.sources.tables import crime_reports
+from eventlake.streaming import jobs
 from tests.compare import assert_same_rows, duck_result
 
 CASES = [
@@ -17,3 +22,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_result(sf001, sql))
+
+
+def test_many_files_are_counted_in_one_micro_batch(spark, sf0001, scratch):
+    table = crime_reports(spark, sf0001)
+    landing = land_batches(table, f"{scratch}/landing", CRIME_COLUMNS, timestamp_format=CRIME_TIME_FORMAT, part_rows=None)
+    log = table.select("batch_id", "landed_at").distinct()
+    for _ in range(2):  # the second run finds no new file
+        jobs.hourly_distinct_counts(spark, landing, f"{scratch}/state", log, f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/state/seen").select("epoch").distinct().count() == 1
+    assert_same_rows(jobs.read_hourly_counts(spark, f"{scratch}/state"), duck_result(sf0001, st.HOURLY_FIRST_LANDED_REPORTS_SQL))
