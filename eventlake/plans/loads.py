@@ -91,7 +91,7 @@ def quake_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def quake_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Keyed insert-only load of every quake file in landing order; return the stored events."""
-    wh = load_each_file(spark, root, QUAKE_LOAD, "quake_incremental_load", incremental_load)
+    wh = load_in_waves(spark, root, QUAKE_LOAD, "quake_incremental_load", incremental_load)
     return read_events(spark, wh, QUAKE_LOAD)
 
 
