@@ -97,7 +97,7 @@ def quake_incremental_load(spark: SparkSession, root: str) -> DataFrame:
 
 def quake_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every quake file so each event holds its newest version; return the table."""
-    wh = load_each_file(spark, root, QUAKE_LOAD, "quake_upsert_latest", upsert_load)
+    wh = load_in_waves(spark, root, QUAKE_LOAD, "quake_upsert_latest", upsert_load)
     return read_events(spark, wh, QUAKE_LOAD)
 
 
