@@ -19,7 +19,7 @@ from eventlake.loads.feeds import CRIME_LOAD, Warehouse
 from eventlake.operators.aggregates import grid_cell
 from eventlake.operators.filters import filter_area, filter_time
 from eventlake.plans.crime_dashboard import DEFAULT_AREAS, DEFAULT_END, DEFAULT_START
-from eventlake.plans.loads import load_each_file
+from eventlake.plans.loads import load_in_waves
 from eventlake.plans.sql_parts import LATEST_REPORTS, OCCURRED_AT, SEX_GROUP, VALID_CRIME_POSITION, utc_trunc
 from eventlake.sinks.files import PARTITION_COL
 
@@ -80,7 +80,7 @@ def crime_dashboard_from_store(
 ) -> DataFrame:
     """Merge every landed crime file into the stored table, then answer all panels from it."""
     merge = partial(upsert_load, refresh=False)
-    wh = load_each_file(spark, root, CRIME_LOAD, "crime_dashboard_from_store", merge)
+    wh = load_in_waves(spark, root, CRIME_LOAD, "crime_dashboard_from_store", merge)
     return dashboard_panels(stored_reports(spark, wh, start, end, areas))
 
 
