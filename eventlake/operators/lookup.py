@@ -3,6 +3,8 @@
 The lookup runs once per distinct key, in Arrow batches on the executors
 (``mapInPandas``), never per row and never on the driver; its results are
 joined back on the key with NULL-safe equality, so every input row is kept.
+Few results are sent to all tasks: the rows then stay where they are, and a key
+that most rows have does not bring them together in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from eventlake.operators.sizing import broadcast_if_small
+from eventlake.session import computed_once
+
+# Lookup results above which the rows are brought to them instead.
+RESULT_BROADCAST_LIMIT = 100_000
+
 
 def enrich_with(
     df: DataFrame,
@@ -33,7 +41,9 @@ def enrich_with(
         for batch in batches:
             yield fn(batch)[result_schema.fieldNames()]
 
-    looked_up = keys.mapInPandas(run, result_schema)
+    # Stored, so that counting the results does not ask for them twice.
+    looked_up = computed_once(keys.mapInPandas(run, result_schema))
+    looked_up = broadcast_if_small(looked_up, looked_up.count(), RESULT_BROADCAST_LIMIT)
     renamed = looked_up.select(*[looked_up[c].alias(f"_k_{c}") for c in key_cols], *out_schema.fieldNames())
     cond = None
     for c in key_cols:

@@ -1,8 +1,11 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.operators import aggregates as agg
 from eventlake.operators.filters import apply_retention, filter_time, last_24_hours, latest_day
+from eventlake.operators.lookup import enrich_with
 from eventlake.operators.projection import conform, derive_city, preview
 from eventlake.schemas import QUAKE_SCHEMA
 from eventlake.sources.catalog import query_table, register_tables
@@ -77,3 +80,18 @@ def test_components_on_chain_and_islands(spark):
     assert {got[x] for x in ("s1", "s2", "s3", "s4", "s5")} == {"s1"}
     assert {got[x] for x in ("a", "b", "c")} == {"a"}
     assert len(got) == 61 + 5 + 3
+
+
+def test_lookup_leaves_rows_of_a_common_key_spread(spark):
+    # Tables too large for the planner to send around by itself.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    rows = spark.range(0, 4000, 1, 4).select("id", F.when(F.col("id") % 100 > 0, "common").alias("kind"))
+    fields = T.StructType([T.StructField("size", T.LongType())])
+    try:
+        wide = enrich_with(rows, ["kind"], lambda keys: keys.assign(size=keys["kind"].str.len().fillna(0).astype("int64")), fields)
+        tasks = wide.groupBy(F.spark_partition_id().alias("task"), "kind", "size").count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert sorted((r["kind"] or "", r["size"], r["count"]) for r in tasks) == [("", 0, 10)] * 4 + [("common", 6, 990)] * 4
