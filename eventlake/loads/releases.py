@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.loads.feeds import FeedLoad
 from eventlake.loads.repair import EVENTS, FLAT, SUMMARY, summary_of
+from eventlake.session import computed_once
 from eventlake.sinks.files import PARTITION_COL
 from eventlake.sinks.store import TableStore, day_folders
 
@@ -28,14 +29,15 @@ def publish(store: TableStore, new_rows: DataFrame, feed: FeedLoad, label: str)
     if label in store.labels():
         return
     rows = new_rows.select(*feed.stored, PARTITION_COL)
-    days = [row[0] for row in rows.select(PARTITION_COL).distinct().collect()]
-    added = store.write(EVENTS, rows, PARTITION_COL, order=[feed.place])
+    per_day = rows.groupBy(PARTITION_COL).agg(F.count("*").alias("n")).collect()
+    days = [row[PARTITION_COL] for row in per_day]
+    added = store.write(EVENTS, rows, PARTITION_COL, order=[feed.place], held=sum(row["n"] for row in per_day))
     added += store.write(FLAT, rows)
-    stored = store.read(EVENTS)
-    known = [day for day in days if day is not None]
-    touched = F.col(PARTITION_COL).isin(known) | (F.lit(len(known) < len(days)) & F.col(PARTITION_COL).isNull())
-    events = rows if stored is None else stored.where(touched).unionByName(rows)
-    added += store.write(SUMMARY, summary_of(events, feed), PARTITION_COL, order=[feed.place])
+    stored = store.read_days(EVENTS, PARTITION_COL, days)
+    events = rows if stored is None else stored.unionByName(rows)
+    # Stored, as dealing the rows out by day looks at them twice.
+    summary = computed_once(summary_of(events, feed))
+    added += store.write(SUMMARY, summary, PARTITION_COL, order=[feed.place], held=summary.count())
     store.commit(added, day_folders(store.folders(SUMMARY), PARTITION_COL, days), label)
 
 
