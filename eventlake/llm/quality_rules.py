@@ -2,7 +2,8 @@
 
 Spark counts the byte n-grams of all texts that are neither repetitive nor full
 of symbols; from these a modified Kneser-Ney model is estimated and stored as
-sorted arrays of packed n-grams, which tasks memory-map.  Texts that the model
+sorted arrays of packed n-grams, which tasks memory-map.  N-grams beyond the room
+of the arrays are joined to the texts that hold them.  Texts that the model
 finds far easier (endless repeats) or far harder (noise, markup) than is usual
 for their language are rejected.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,20 +84,16 @@ def _times_seen(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[:5].tolist()
 
 
-def estimate_model(
-    grams: np.ndarray, counts: np.ndarray, seen: list[int] | None = None, order: int = ORDER
-) -> dict[str, np.ndarray]:
+def estimate_model(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> dict[str, np.ndarray]:
     """Sorted arrays per order: ``grams`` with log10 ``chances``, ``contexts`` with log10 ``backoffs``.
 
     Below the highest order an n-gram counts once for each different byte seen
-    before it.  ``seen`` tells how many n-grams occur 0 to 4 times in all, where
-    ``grams`` lacks the rarest.
+    before it.
     """
     place = np.argsort(grams)
     grams, counts, levels = grams[place], counts[place], []
     for size in range(order, 0, -1):
-        taken = _discounts(seen or _times_seen(counts))[np.minimum(counts, 3)]
-        seen = None
+        taken = _discounts(_times_seen(counts))[np.minimum(counts, 3)]
         contexts, owner = np.unique(grams >> np.uint64(8), return_inverse=True)
         totals = np.bincount(owner, counts)
         levels.append((grams, (counts - taken) / totals[owner], contexts, np.bincount(owner, taken) / totals, owner))
@@ -114,6 +112,13 @@ def estimate_model(
     return model
 
 
+def _is_among(grams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which n-grams are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(grams), bool)
+    return known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams
+
+
 def log_chances(model: dict[str, np.ndarray], grams: np.ndarray, order: int = ORDER) -> np.ndarray:
     """log10 of each n-gram's last byte given those before it."""
     result = np.zeros(len(grams))
@@ -134,12 +139,31 @@ def log_chances(model: dict[str, np.ndarray], grams: np.ndarray, order: int = OR
     return result
 
 
-def train_model(docs: DataFrame, most_grams: int = 2_000_000, text_col: str = "text") -> dict[str, np.ndarray]:
-    """Count the n-grams of all texts and estimate the model.
+def longest_chances(model: dict[str, np.ndarray], grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """log10 chances of n-grams of the highest order from their counts and the rest of the model."""
+    context = np.searchsorted(model[f"contexts{ORDER}"], grams >> np.uint64(8))
+    suffix = np.searchsorted(model[f"grams{ORDER - 1}"], grams & np.uint64(2 ** (8 * (ORDER - 1)) - 1))
+    own = (counts - model["discounts"][np.minimum(counts, 3)]) / model["totals"][context]
+    return np.log10(own + 10.0 ** (model[f"backoffs{ORDER}"][context].astype(float) + model[f"chances{ORDER - 1}"][suffix]))
+
+
+def _sorted_columns(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of n-grams, ordered by the first."""
+    columns = [column.to_numpy() for column in table.toArrow().columns]
+    place = np.argsort(columns[0])
+    return [columns[0][place].view(np.uint64), *(column[place] for column in columns[1:])]
+
+
+def train_model(
+    docs: DataFrame, most_grams: int = 2_000_000, text_col: str = "text"
+) -> tuple[dict[str, np.ndarray], DataFrame | None]:
+    """Count the n-grams of all texts and estimate the model; returns its arrays and the n-grams they have no room for.
 
-    N-grams seen once say more about one text than about the language and are
-    left to the shorter ones.  So are those below the least count with which the
-    model stays within ``most_grams``.
+    An n-gram seen once tells nothing of any other text and is left to the
+    shorter ones.  All others shape the model.  The arrays hold every shorter
+    n-gram, as the alphabet limits their number, and up to ``most_grams`` of the
+    highest order, the frequent ones.  The others are returned as a table of
+    ``gram`` and ``count``, None if there are none.
     """
     counts = stored(count_packed_grams(docs.select(whole_text(text_col).alias("text"))), "gram-counts")
     level = F.floor(F.log2("count"))
@@ -148,10 +172,39 @@ def train_model(docs: DataFrame, most_grams: int = 2_000_000, text_col: str = "t
     while least > 1 and held + sizes.get(least - 1, 0) <= most_grams:
         least -= 1
         held += sizes.get(least, 0)
-    table = counts.where(F.col("count") >= 2**least).toArrow()
     rare = {r["times"]: r["count"] for r in counts.where("count <= 4").groupBy(F.col("count").alias("times")).count().collect()}
-    seen = [rare.get(times, 0) for times in range(5)]
-    return estimate_model(table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy(), seen)
+    discounts = _discounts([rare.get(times, 0) for times in range(5)])
+
+    common = counts.where("count > 1")
+    taken = F.when(F.col("count") == 2, float(discounts[2])).otherwise(float(discounts[3]))
+    by_context = common.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("count"), F.sum(taken))
+    contexts, totals, taken_off = _sorted_columns(by_context)
+    shorter = common.groupBy(F.col("gram").bitwiseAND(F.lit(2 ** (8 * (ORDER - 1)) - 1)).alias("gram")).count()
+    model = estimate_model(*_sorted_columns(shorter), order=ORDER - 1) | {
+        f"contexts{ORDER}": contexts,
+        f"backoffs{ORDER}": np.log10(taken_off / totals).astype(np.float32),
+        "totals": totals,
+        "discounts": discounts,
+    }
+    grams, times = _sorted_columns(counts.where(F.col("count") >= 2**least))
+    model |= {f"grams{ORDER}": grams, f"chances{ORDER}": longest_chances(model, grams, times).astype(np.float32)}
+    return model, common.where(F.col("count") < 2**least) if least > 1 else None
+
+
+def add_missing_grams(judged: DataFrame, missing: DataFrame, model: str) -> DataFrame:
+    """``judged`` with its ``log_perplexity`` corrected for the n-grams that the arrays of ``model`` lack."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = open_arrays(model)
+        for batch in batches:
+            grams = batch["gram"].to_numpy().view(np.uint64)
+            gain = longest_chances(arrays, grams, batch["count"].to_numpy()) - log_chances(arrays, grams)
+            yield pa.RecordBatch.from_arrays([batch["gram"], pa.array(gain)], ["gram", "gain"])
+
+    asked = judged.select("row", F.explode("unknown").alias("gram"))
+    gains = asked.join(missing.mapInArrow(run, "gram long, gain double"), "gram").groupBy("row").agg(F.sum("gain").alias("gain"))
+    corrected = F.col("log_perplexity") - F.coalesce("gain", F.lit(0.0)) / F.greatest("n_bytes", F.lit(1))
+    return judged.drop("unknown").join(gains, "row", "left").withColumn("log_perplexity", corrected).drop("gain")
 
 
 def _repeated_words(words) -> np.ndarray:
@@ -185,6 +238,7 @@ def judge_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
+    most_grams: int = 2_000_000,
 ) -> DataFrame:
     """One row per document with its figures, ``base_failed``, ``log_perplexity``, the language's band and ``kept``.
 
@@ -197,13 +251,16 @@ def judge_documents(
     ``short_text`` bytes, whose values scatter more.  A language without any
     ordinary text takes the band of all languages together; without one anywhere
     the base rule decides alone.  Repeated rows repeat their
-    result; an empty table gives an empty one.
+    result; an empty table gives an empty one.  Tasks hold ``most_grams`` of the
+    longest n-grams in memory; further ones are joined, with the same result.
     """
-    model = share_arrays(docs.sparkSession, train_model(docs, text_col=text_col))
+    arrays, missing = train_model(docs, most_grams, text_col)
+    model = share_arrays(docs.sparkSession, arrays)
+    missing_grams = missing is not None
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = open_arrays(model)
+        arrays, row = open_arrays(model), TaskContext.get().partitionId() << 40
         for part, texts in text_slices(batches, 1_000_000):
             words = read_words(texts)
             grams, sizes = packed_grams(texts)
@@ -223,11 +280,20 @@ def judge_documents(
                 "n_bytes": pa.array(sizes),
                 "log_perplexity": pa.array((sums[ends - sizes] - sums[ends]) / np.maximum(sizes, 1)),
             }
+            if missing_grams:
+                unknown = ~_is_among(grams, arrays[f"grams{ORDER}"])
+                bounds = np.concatenate(([0], np.cumsum(unknown)))[np.concatenate(([0], ends))]
+                columns["unknown"] = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams[unknown].view(np.int64)))
+                columns["row"] = pa.array(np.arange(row, row + len(texts)))
+                row += len(texts)
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     figures = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long"
     kind = rows.schema["id"].dataType.simpleString()
-    judged = stored(rows.mapInArrow(run, f"id {kind}, lang string, {figures}, log_perplexity double"), "quality")
+    asked = ", unknown array<long>, row long" if missing_grams else ""
+    judged = stored(rows.mapInArrow(run, f"id {kind}, lang string, {figures}, log_perplexity double{asked}"), "quality")
+    if missing_grams:
+        judged = stored(add_missing_grams(judged, missing, model).drop("row"), "quality")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = judged.withColumn("base_failed", base_failed)
 

@@ -68,3 +68,17 @@ def test_language_without_ordinary_text_gets_a_verdict(spark):
     rows = judge_documents(documents(spark, texts, ["a"] * 20 + ["b"])).collect()
     assert all(r.kept is not None for r in rows)
     assert [r.kept for r in judge_documents(documents(spark, [symbols], ["b"])).collect()] == [True]
+
+
+def test_grams_without_room_in_memory_count_all_the_same(spark):
+    rng = random.Random(13)
+    texts = [made_up_words(rng, 120) for _ in range(40)]
+    # Made-up noise, once whole and once in part, and a text too short to learn from.
+    noise = ["".join(rng.choices("qxzjvkw 0987", k=900)) for _ in range(4)]
+    texts += noise + [noise[0], noise[1][:400], noise[2][:60], None]
+    docs = documents(spark, texts)
+    whole, joined = ({r.doc_id: r for r in judge_documents(docs, most_grams=most).collect()} for most in (2_000_000, 50))
+    assert len(joined) == len(texts)
+    for i, row in whole.items():
+        assert joined[i].log_perplexity == pytest.approx(row.log_perplexity, abs=1e-5), i
+        assert joined[i].kept == row.kept, i
