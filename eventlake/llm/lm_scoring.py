@@ -14,7 +14,7 @@ pairs is fitted by leaving each training pair out of its own count.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ END = b""
 PROBES = 3
 #: Weights of word probabilities to choose from.
 TRUSTS = 10.0 ** np.arange(0, 8.5, 0.5)
+#: So few probabilities have a product that a double can hold.
+PRODUCT = 8
 
 
 def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,44 +146,40 @@ def probe_counts(table: np.ndarray, grams: np.ndarray, least: int = 1) -> np.nda
 
 
 class FilterModel:
-    """Smoothed probabilities of texts from the filter."""
-
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, total: int, distinct: int, trust: float = 10.0, least: int = 1):
-        self.words, self.pairs, self.total, self.distinct, self.trust, self.least = words, pairs, total, distinct, trust, least
-
-    def _parts(self, words: Words, hashes: np.ndarray, left_out: int = 0) -> tuple[np.ndarray, ...]:
-        seen = probe_counts(self.words, hashes, self.least)
-        grams, before = _pairs(words, hashes)
-        single = (seen[words.codes] + 1) / (self.total + self.distinct + 1)
-        starts = seen[words.codes[words.bounds[1] - 1]] if len(words.bounds) > 1 else 0.0
-        context = np.where(before < 0, starts, seen[before])  # as many texts start as end
-        pair = np.minimum(probe_counts(self.pairs, grams, self.least), context)
-        return single, np.maximum(pair - left_out, 0), np.maximum(context - left_out, 0)
-
-    def log10(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logarithm of each word's probability after the word before it, and whether the filter has the pair."""
-        single, pair, context = self._parts(words, hashes)
-        return np.log10((pair + self.trust * single) / (context + self.trust)), pair > 0
-
-    def likelihoods(self, words: Words) -> np.ndarray:
-        """The log-likelihood of training texts under each of ``TRUSTS``, every pair left out of its own count."""
-        single, pair, context = self._parts(words, words.hashes(), left_out=1)
-        return np.array([np.log((pair + t * single) / (context + t)).sum() for t in TRUSTS])
-
-
-def fit_trust(texts: DataFrame, arrays: str, total: int, distinct: int) -> float:
-    """The weight of word probabilities under which all training texts are likeliest, by the filter in ``arrays``."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, sums = open_arrays(arrays), np.zeros(len(TRUSTS))
-        model = FilterModel(data["words"], data["pairs"], total, distinct)
-        for _, part in text_slices(batches):
-            sums += model.likelihoods(read_words((text.lower() for text in part), END))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(TRUSTS)), pa.int32()), pa.array(sums)], ["option", "likelihood"])
-
-    best = texts.mapInArrow(run, "option int, likelihood double").groupBy("option").agg(F.sum("likelihood").alias("likelihood"))
-    first = best.orderBy(F.desc("likelihood"), "option").first()
-    return float(TRUSTS[first["option"]]) if first else 10.0
+    """Smoothed probabilities of the words of a batch of texts, from the filter."""
+
+    def __init__(self, filters: dict[str, np.ndarray], words: Words, total: int, distinct: int, least: int = 1):
+        hashes = words.hashes()
+        seen = probe_counts(filters["words"], hashes, least)
+        self.grams, before = _pairs(words, hashes)
+        grams, places = np.unique(self.grams, return_inverse=True)
+        starts = seen[words.codes[words.bounds[1] - 1]]
+        self.single = (seen[words.codes] + 1) / (total + distinct + 1)
+        self.context = np.where(before < 0, starts, seen[before])  # as many texts start as end
+        self.pair = np.minimum(probe_counts(filters["pairs"], grams, least)[places], self.context)
+        # Up to PRODUCT probabilities of a text are multiplied before their logarithm is taken.
+        firsts = words.bounds[:-1]
+        self.pieces = np.union1d(firsts, np.arange(0, len(words.codes), PRODUCT))
+        self.firsts = np.searchsorted(self.pieces, firsts)
+
+    def log10(self, trusts: Sequence[float], left_out: int = 0) -> np.ndarray:
+        """One row per text: the logarithm of its probability under each of ``trusts``.
+
+        With ``left_out=1`` every pair is left out of its own count, as fits a training text.
+        """
+        pair, context = np.maximum(self.pair - left_out, 0), np.maximum(self.context - left_out, 0)
+        scores = []
+        for trust in trusts:
+            products = np.multiply.reduceat((pair + trust * self.single) / (context + trust), self.pieces)
+            scores.append(np.add.reduceat(np.log10(products), self.firsts))
+        return np.stack(scores, axis=1)
+
+
+def likeliest_trust(scored: DataFrame) -> int:
+    """The place in ``TRUSTS`` of the weight under which all training texts are likeliest, from the sums in ``fit``."""
+    sums = scored.select(F.posexplode("fit").alias("option", "likelihood")).groupBy("option").agg(F.sum("likelihood").alias("likelihood"))
+    first = sums.orderBy(F.desc("likelihood"), "option").first()
+    return first["option"] if first else 0
 
 
 def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
@@ -191,7 +189,7 @@ def _lists(grams: np.ndarray, chosen: np.ndarray, firsts: np.ndarray) -> pa.List
 
 
 def fit_trust_to_counts(counts: DataFrame, pairs: DataFrame, size: int) -> float:
-    """The weight that ``fit_trust`` chooses, from exact counts instead of the texts."""
+    """The weight that ``likeliest_trust`` finds, from exact counts instead of the texts."""
     context = counts.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t)))) for t in TRUSTS]).first()
     pair = pairs.agg(*[F.sum(F.col("count") * F.log(F.col("count") - 1 + F.lit(float(t) / size) * (F.col("word_count") + 1))) for t in TRUSTS])
     return float(TRUSTS[np.argmax(np.subtract(pair.first(), context))])
@@ -272,12 +270,11 @@ def score_documents(
         },
     )
 
-    if trust is None:
-        trust = fit_trust(learnt, arrays, total, distinct)
+    # Without a weight yet, texts are scored under all of them while they are read.
+    trusts = TRUSTS.tolist() if trust is None else [trust]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = open_arrays(arrays)
-        model = FilterModel(data["words"], data["pairs"], total, distinct, trust, least)
         known, counts = data["known"], data["counts"]
         for rows, part in text_slices(batches):
             words = read_words((text.lower() for text in part), END)
@@ -287,23 +284,30 @@ def score_documents(
             gain = np.where(is_known, np.log10(counts[place] + 1.0) if len(known) else 0.0, 0.0)
             firsts = words.bounds[:-1]
             rare = ~is_known[words.codes]
-            chances, has_pair = model.log10(words, hashes)
-            asked = ~has_pair & (least > 1)
+            model = FilterModel(data, words, total, distinct, least)
+            asked = (model.pair == 0) & (least > 1)
+            scores = model.log10(trusts)
+            fits = [None] * len(part)
+            if len(trusts) > 1:
+                fits[0] = rows["learnt"].to_numpy(zero_copy_only=False) @ model.log10(trusts, left_out=1)
             columns = [
                 rows["id"],
                 pa.array(np.diff(words.bounds)),
                 pa.array(np.add.reduceat(is_known[words.codes], firsts, dtype=np.int64)),
                 pa.array(np.add.reduceat(gain[words.codes], firsts)),
-                pa.array(np.add.reduceat(chances, firsts)),
+                pa.array(list(scores), pa.list_(pa.float64())),
+                pa.array(fits, pa.list_(pa.float64())),
                 _lists(hashes[words.codes[rare]], rare, firsts),
-                _lists(_pairs(words, hashes)[0][asked] if least > 1 else hashes[:0], asked, firsts),
+                _lists(model.grams[asked], asked, firsts),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "gain", "score", "rare", "rare_pairs"])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "gain", "scores", "fit", "rare", "rare_pairs"])
 
-    rows = docs.select(F.col(id_col).alias("id"), text)
+    rows = docs.select(F.col(id_col).alias("id"), text, F.coalesce(training, F.lit(False)).alias("learnt"))
     kind = rows.schema["id"].dataType.simpleString()
-    figures = "n_tokens long, n_known long, gain double, score double, rare array<long>, rare_pairs array<long>"
+    figures = "n_tokens long, n_known long, gain double, scores array<double>, fit array<double>, rare array<long>, rare_pairs array<long>"
     scored = stored(rows.mapInArrow(run, f"id {kind}, {figures}"), "scores")
+    option = likeliest_trust(scored) if trust is None else 0
+    trust = trusts[option]
 
     def joined(column: str, known: DataFrame, *sums: Column) -> DataFrame:
         asked = scored.select("id", F.explode(column).alias("gram"))
@@ -320,7 +324,7 @@ def score_documents(
         F.sum(word_score).alias("word_score"),
     )
     result = scored.join(rare, F.col("id") == F.col("rare_id"), "left")
-    score = F.col("score") + F.coalesce("word_score", F.lit(0.0))
+    score = F.col("scores")[option] + F.coalesce("word_score", F.lit(0.0))
     if least > 1:
         pair_score = F.log10(1 + count * float(total + distinct + 1) / (trust * (F.col("word_count") + 1)))
         more = joined("rare_pairs", rare_pairs, F.sum(pair_score).alias("pair_score"))
