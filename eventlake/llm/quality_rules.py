@@ -104,9 +104,9 @@ def estimate_model(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) ->
         chances = chances + backoffs[owner] * below[suffix]
         model |= {
             f"grams{size}": grams,
-            f"chances{size}": np.log10(chances).astype(np.float32),
+            f"chances{size}": np.log10(chances),
             f"contexts{size}": contexts,
-            f"backoffs{size}": np.log10(backoffs).astype(np.float32),
+            f"backoffs{size}": np.log10(backoffs),
         }
         shorter, below = grams, chances
     return model
@@ -144,7 +144,7 @@ def longest_chances(model: dict[str, np.ndarray], grams: np.ndarray, counts: np.
     context = np.searchsorted(model[f"contexts{ORDER}"], grams >> np.uint64(8))
     suffix = np.searchsorted(model[f"grams{ORDER - 1}"], grams & np.uint64(2 ** (8 * (ORDER - 1)) - 1))
     own = (counts - model["discounts"][np.minimum(counts, 3)]) / model["totals"][context]
-    return np.log10(own + 10.0 ** (model[f"backoffs{ORDER}"][context].astype(float) + model[f"chances{ORDER - 1}"][suffix]))
+    return np.log10(own + 10.0 ** (model[f"backoffs{ORDER}"][context] + model[f"chances{ORDER - 1}"][suffix]))
 
 
 def _sorted_columns(table: DataFrame) -> list[np.ndarray]:
@@ -182,12 +182,13 @@ def train_model(
     shorter = common.groupBy(F.col("gram").bitwiseAND(F.lit(2 ** (8 * (ORDER - 1)) - 1)).alias("gram")).count()
     model = estimate_model(*_sorted_columns(shorter), order=ORDER - 1) | {
         f"contexts{ORDER}": contexts,
-        f"backoffs{ORDER}": np.log10(taken_off / totals).astype(np.float32),
+        f"backoffs{ORDER}": np.log10(taken_off / totals),
         "totals": totals,
         "discounts": discounts,
     }
     grams, times = _sorted_columns(counts.where(F.col("count") >= 2**least))
-    model |= {f"grams{ORDER}": grams, f"chances{ORDER}": longest_chances(model, grams, times).astype(np.float32)}
+    model |= {f"grams{ORDER}": grams, f"chances{ORDER}": longest_chances(model, grams, times)}
+    model = {name: array.astype(np.float32) if name.startswith(("chances", "backoffs")) else array for name, array in model.items()}
     return model, common.where(F.col("count") < 2**least) if least > 1 else None
 
 
