@@ -168,9 +168,13 @@ class FilterModel:
         With ``left_out=1`` every pair is left out of its own count, as fits a training text.
         """
         pair, context = np.maximum(self.pair - left_out, 0), np.maximum(self.context - left_out, 0)
-        scores = []
+        scores, chances, below = [], np.empty(len(pair)), np.empty(len(pair))
         for trust in trusts:
-            products = np.multiply.reduceat((pair + trust * self.single) / (context + trust), self.pieces)
+            # Large arrays are used again, as new ones cost more than the arithmetic.
+            np.multiply(self.single, trust, out=chances)
+            chances += pair
+            chances /= np.add(context, trust, out=below)
+            products = np.multiply.reduceat(chances, self.pieces)
             scores.append(np.add.reduceat(np.log10(products), self.firsts))
         return np.stack(scores, axis=1)
 
