@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from eventlake.loads import batch as batch_loads
-from eventlake.loads.batch import backfill, incremental_load, merge_newest, read_events, read_summary, rows_with_keys, upsert_load
+from eventlake.loads.batch import backfill, hourly_load, incremental_load, merge_newest, read_events, read_summary, rows_with_keys, summary_rows, upsert_load
 from eventlake.loads.feeds import QUAKE_LOAD, Warehouse
 from eventlake.plans import loads as ld
 from eventlake.schemas import QUAKE_COLUMNS
@@ -118,6 +118,20 @@ def test_loading_a_file_again_keeps_its_rejects_once(spark, scratch):
     assert read_events(spark, wh, QUAKE_LOAD).count() == 1
 
 
+def test_recurring_load_counts_all_rows_without_opening_the_files_of_each_day(spark, scratch, monkeypatch):
+    """Made-up files, each with a row on every one of ten days."""
+    wh = Warehouse(scratch, summary_by_day=False)
+    rows = reduce(DataFrame.unionByName, [quake_version(spark, 1, day) for day in range(1, 11)])
+    feed = dataclasses.replace(QUAKE_LOAD, read=lambda spark, path: rows.coalesce(1))
+    summarised = []
+    monkeypatch.setattr(batch_loads, "summary_rows", lambda events, feed: summarised.append(events) or summary_rows(events, feed))
+    for name in ("first", "second"):
+        hourly_load(spark, name, wh, feed)
+    assert [len(events.inputFiles()) for events in summarised] == [1, 2]
+    assert [r["earthquakes_total_count"] for r in read_summary(spark, wh, QUAKE_LOAD).collect()] == [2] * 10
+    assert read_events(spark, wh, QUAKE_LOAD).count() == 20
+
+
 @pytest.mark.parametrize("load,held", [(incremental_load, {"a": 1.0, "b": 1.0}), (upsert_load, {"a": 3.0, "b": 2.0})])
 def test_files_loaded_together_end_as_if_loaded_in_landing_order(spark, scratch, load, held):
     """Made-up files; the second one landed first."""
