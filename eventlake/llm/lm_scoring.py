@@ -32,6 +32,8 @@ PROBES = 3
 TRUSTS = 10.0 ** np.arange(0, 8.5, 0.5)
 #: So few probabilities have a product that a double can hold.
 PRODUCT = 8
+#: So many n-grams of a task are held to be added up before they are shuffled.
+GATHERED = 4_000_000
 
 
 def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +44,39 @@ def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed(left * SPREAD[0] + hashes[words.codes]), before
 
 
-def count_grams(texts: DataFrame, order: int) -> DataFrame:
-    """``gram`` (64-bit hash) and ``count`` of words or word pairs, as far as a task can add them up itself."""
+def _added_up(counted: Iterable[tuple[np.ndarray, np.ndarray]], most: int = GATHERED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """N-grams and their counts, those of several slices together: each n-gram once per about ``most`` that are held."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def total() -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(grams)
+        grams, counts = grams[order], counts[order]
+        firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        return grams[firsts], np.add.reduceat(counts, firsts)
+
+    size = 0
+    for grams, counts in counted:
+        if len(grams):
+            held.append((grams, counts))
+            size += len(grams)
+        if size > most:
+            held = [total()]
+            size = len(held[0][0])
+            if size > most // 2:
+                yield held.pop()
+                size = 0
+    if held:
+        yield total()
+
+
+def count_grams(texts: DataFrame, order: int, segments: int = 1) -> DataFrame:
+    """``gram`` (64-bit hash) and ``count`` of words or word pairs, as far as a task can add them up itself.
+
+    With several ``segments`` of a filter, the rows of a ``segment`` are together.
+    """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, part in text_slices(batches):
             words = read_words((text.lower() for text in part), END)
             hashes = words.hashes()
@@ -53,9 +84,21 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
                 grams, counts = hashes, np.bincount(words.codes, minlength=len(hashes))
             else:
                 grams, counts = np.unique(_pairs(words, hashes)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "count"])
+            yield grams, counts
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams, counts in _added_up(counted(batches)):
+            segment = (grams.view(np.int64) >> 40) % segments
+            order = np.argsort(segment, kind="stable")
+            bounds = pa.array(np.searchsorted(segment[order], np.arange(segments + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order].view(np.int64))) for x in (grams, counts.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(segments), pa.int32()), *lists], ["segment", "grams", "counts"])
 
-    return texts.mapInArrow(run, "gram long, count long")
+    lists = texts.mapInArrow(run, "segment int, grams array<long>, counts array<long>")
+    # Lists take less room in the shuffle than a row for each n-gram.
+    dealt = lists.repartition("segment") if segments > 1 else lists
+    rows = dealt.select("segment", F.inline(F.arrays_zip("grams", "counts")))
+    return rows.select("segment", F.col("grams").alias("gram"), F.col("counts").alias("count"))
 
 
 def count_pairs(texts: DataFrame, counts: DataFrame, frequent: Column) -> DataFrame:
@@ -86,7 +129,8 @@ def _places(grams: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
 def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarray:
     """The filter as one row of bytes per segment.
 
-    An n-gram belongs to the segment its hash names.
+    An n-gram belongs to the segment its hash names; rows that have a
+    ``segment`` already lie together by it.
     """
 
     def fill(bits: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
@@ -114,10 +158,10 @@ def build_filter(grams: DataFrame, segments: int, segment_bits: int) -> np.ndarr
         if current >= 0:
             yield out()
 
-    segment = F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int")
+    if "segment" not in grams.columns:
+        grams = grams.withColumn("segment", F.pmod(F.shiftright("gram", 40), F.lit(segments)).cast("int")).repartition("segment")
     filled = (
-        grams.repartition(segment)
-        .groupBy(segment.alias("segment"), "gram")
+        grams.groupBy("segment", "gram")
         .agg(F.sum("count").alias("count"))
         .sortWithinPartitions("segment")
         .mapInArrow(run, "segment int, bits binary")
@@ -248,7 +292,7 @@ def score_documents(
     least, rare_pairs, trust = 1, None, None
     if segments * bits <= room:
         words = build_filter(counts, 8, bits)
-        pairs = build_filter(count_grams(learnt, 2), segments - 8, bits)
+        pairs = build_filter(count_grams(learnt, 2, segments - 8), segments - 8, bits)
     else:
         all_pairs = count_pairs(learnt, counts, F.col("count") * frequent_words > total)
         trust = fit_trust_to_counts(counts, all_pairs, total + distinct + 1)

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from eventlake.llm.lm_scoring import build_filter, probe_counts, score_documents
+from eventlake.llm.lm_scoring import build_filter, count_grams, probe_counts, score_documents
 from tests.llm.rows import documents
 
 
@@ -34,6 +34,13 @@ def test_exact_word_scores_and_better_pair_scores(spark, frequent_words):
     assert sum(r.score for r in held_out) > 0.7 * sum(r.base_score for r in held_out)
 
 
+def test_a_task_adds_up_its_word_pairs_before_they_are_shuffled(spark):
+    texts = spark.range(0, 60, numPartitions=1).selectExpr("repeat('one two ', 50000) text")
+    counts = [row["count"] for row in count_grams(texts, 2).collect()]
+    # start-one, one-two, two-one and two-end
+    assert sorted(counts) == [60, 60, 60 * 49_999, 60 * 50_000]
+
+
 def test_probes_give_counts_back(spark):
     rng = np.random.default_rng(1)
     grams, counts = rng.integers(-(2**63), 2**63, 5000), rng.integers(1, 1000, 5000)
