@@ -272,10 +272,20 @@ class TextEncoder:
             for parts in cut
         ]
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids, added tokens included."""
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self.tokenizer.pieces.__getitem__, ids)).decode("utf-8", "replace")
+    @cached_property
+    def _tokens(self) -> pa.LargeBinaryArray:
+        return pa.array(self.tokenizer.pieces, pa.large_binary())
+
+    def decode(self, packed: list[bytes]) -> list[str]:
+        """The texts of packed ids, added tokens included."""
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        if not len(ids):
+            return [""] * len(packed)
+        # The bytes of the tokens taken lie one after the other.
+        _, offsets, data = self._tokens.take(pa.array(ids)).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, packed)]) // 4].tolist()
+        held = memoryview(data)
+        return [str(held[start:end], "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
 
 
 def count_pieces(docs: DataFrame, text_col: str = "text", flush: int = 300_000) -> DataFrame:
@@ -343,7 +353,7 @@ def encode_documents(
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = encoder.encode(part["text"].to_pylist())
-                columns = [part["id"], pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())]
+                columns = [part["id"], pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"])
 
     result = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, ids binary, decoded string")
