@@ -50,7 +50,7 @@ def _added_up(counted: Iterable[tuple[np.ndarray, np.ndarray]], most: int = GATH
 
     def total() -> tuple[np.ndarray, np.ndarray]:
         grams, counts = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(grams)
+        order = np.argsort(grams, kind="stable")  # merges the slices, which are in order
         grams, counts = grams[order], counts[order]
         firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         return grams[firsts], np.add.reduceat(counts, firsts)
@@ -88,7 +88,7 @@ def count_grams(texts: DataFrame, order: int, segments: int = 1) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, counts in _added_up(counted(batches)):
-            segment = (grams.view(np.int64) >> 40) % segments
+            segment = ((grams.view(np.int64) >> 40) % segments).astype(np.int16)  # short numbers sort fast
             order = np.argsort(segment, kind="stable")
             bounds = pa.array(np.searchsorted(segment[order], np.arange(segments + 1)), pa.int32())
             lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order].view(np.int64))) for x in (grams, counts.astype(np.int64))]
